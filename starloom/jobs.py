@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import checks, reports
+from starloom.plans import checks, feeds_audit, reports
 from starloom.plans.model import open_warehouse
 from starloom.session import new_work_dir
 
@@ -152,3 +152,15 @@ product_cost_history = _check(reports.product_cost_history)
 sales_by_product_version = _check(reports.sales_by_product_version)
 approx_distinct_customers_by_month = _check(reports.approx_distinct_customers_by_month)
 approx_order_value_quantiles = _check(reports.approx_order_value_quantiles)
+
+
+# -- Raw feed checks ----------------------------------------------------------
+
+def varchar_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """String values longer than the 50 characters every stored text column allows."""
+    return feeds_audit.varchar_length_violations(_w(spark, source_dir).bronze)
+
+
+def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows a source feed sent more than once, identical in every column, per table."""
+    return feeds_audit.raw_duplicate_rows(_w(spark, source_dir).bronze)

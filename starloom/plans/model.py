@@ -23,9 +23,14 @@ from starloom.sources.raw import read_feeds
 class SalesWarehouse:
     """Silver and gold views over one set of bronze tables."""
 
-    def __init__(self, bronze: dict[str, DataFrame], as_of: _dt.datetime = LOAD_DATE):
+    def __init__(self, bronze: dict[str, DataFrame], as_of: _dt.datetime = LOAD_DATE,
+                 silver: dict[str, DataFrame] | None = None, gold: StarSchema | None = None):
         self.bronze = bronze
         self.as_of = as_of
+        if silver is not None:
+            self.__dict__["silver"] = silver
+        if gold is not None:
+            self.__dict__["gold"] = gold
 
     @classmethod
     def from_feeds(cls, spark: SparkSession, source_dir: str,
