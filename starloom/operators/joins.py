@@ -87,7 +87,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     spread = F.pmod(F.xxhash64(F.monotonically_increasing_id(), F.rand(7)), F.lit(salt_buckets))
     salted_big = big.withColumn(_SALT, F.when(any_null | is_hot_big, spread).otherwise(F.lit(0)).cast("int"))
     salts = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_small = renamed.withColumn(_SALT + "_r", F.explode(salts).cast("int"))
+    salted_small = renamed.withColumn(_SALT + "_r", F.explode(salts))
     cond = [F.col(b) == F.col(s) for b, s in rpairs] + [F.col(_SALT) == F.col(_SALT + "_r")]
     if condition is not None:
         cond.append(_rebind(condition, same_named))

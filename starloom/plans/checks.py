@@ -10,10 +10,11 @@ rows to a report folder and summarizes the findings.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import (
@@ -209,8 +210,9 @@ def run_checks(spark: SparkSession, w: SalesWarehouse, checks: list[Check],
     rows = []
     for check in checks:
         path = f"{report_dir.rstrip('/')}/{check.name}"
-        check.run(w).write.mode("overwrite").parquet(path)
-        findings = spark.read.parquet(path).count()
+        counted = Observation(f"check_{check.name}_{uuid.uuid4().hex[:8]}")
+        check.run(w).observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+        findings = int(counted.get["n"])
         rows.append((check.check_id, check.name, findings,
                      None if check.lists_values else findings == 0))
     summary = spark.createDataFrame(rows, REPORT_SCHEMA)
