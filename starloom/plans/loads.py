@@ -66,6 +66,13 @@ def load_bronze(spark: SparkSession, feed_dir: str, store: LayerStore, audit: Au
     observed while the table is written, so each feed is parsed once for
     the load (and once more only when it has rejects to number).
     """
+    try:
+        return _load_bronze(spark, feed_dir, store, audit, quarantine_dir)
+    finally:
+        audit.flush()
+
+
+def _load_bronze(spark, feed_dir, store, audit, quarantine_dir) -> list[AuditEntry]:
     entries = []
     for table in FEED_TABLES:
         schema = BRONZE[table]
@@ -103,6 +110,13 @@ def load_silver(spark: SparkSession, store: LayerStore, audit: AuditLog,
     table is recorded and raised; it keeps its previous contents, as do the
     tables not yet reached.
     """
+    try:
+        return _load_silver(store, audit, as_of, bronze)
+    finally:
+        audit.flush()
+
+
+def _load_silver(store, audit, as_of, bronze) -> list[AuditEntry]:
     sources = bronze or {t: store.read("bronze", t) for t in FEED_TABLES}
     entries = []
     for name, build in SILVER_BUILDERS.items():
@@ -124,6 +138,13 @@ def publish_gold(spark: SparkSession, store: LayerStore, audit: AuditLog) -> lis
     published rows.  The three tables are also exposed as temporary views
     named ``dim_customers``, ``dim_products`` and ``fact_sales``.
     """
+    try:
+        return _publish_gold(store, audit)
+    finally:
+        audit.flush()
+
+
+def _publish_gold(store, audit) -> list[AuditEntry]:
     silver = {name: store.read("silver", name) for name in SILVER_BUILDERS}
     steps = {
         "dim_customers": lambda: dim_customers(silver["silver_customers"],
