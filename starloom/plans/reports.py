@@ -24,6 +24,7 @@ from starloom.operators import count_strictly_before, lookup_join, top_k_with_ti
 from starloom.plans.gold import GOLD_CTES_SQL
 from starloom.plans.model import SalesWarehouse
 from starloom.schemas import PRODUCTS
+from starloom.session import ensure_checkpoint_dir
 
 # Thresholds of the customer segments.
 VIP_MIN_LIFESPAN_MONTHS = 12
@@ -287,22 +288,26 @@ def new_customers_by_month(w: SalesWarehouse) -> DataFrame:
 def customer_retention_cohorts(w: SalesWarehouse) -> DataFrame:
     """Customers of each first-order month active again in each later month.
 
-    Activity is reduced to distinct (customer, month) pairs and the cohort
-    to one row per customer before they meet, so the join is per-customer
-    sized on both sides and both come partitioned by the customer key.
+    One pass over the fact: lines shrink to distinct (customer, month)
+    activity with partial aggregation, so even a customer holding a third
+    of all lines keeps at most one row per month; the cohort is the
+    smallest month in the customer's window, and a cohort's size is its
+    count at month 0, since every customer is active in its own cohort
+    month.  The last window spans one cohort's rows of a month-by-month
+    table.
     """
-    lines = _customer_lines(w).select("customer_key", month_start("order_date").alias("m"))
-    active = lines.distinct()
-    cohorts = active.groupBy("customer_key").agg(F.min("m").alias("cohort_month"))
-    sizes = cohorts.groupBy(F.col("cohort_month").alias("__cm")).agg(
-        F.count(F.lit(1)).alias("cohort_size"))
-    counts = (active.join(cohorts, "customer_key")
+    active = (_customer_lines(w).select("customer_key", month_start("order_date").alias("m"))
+              .distinct())
+    with_cohort = active.withColumn(
+        "cohort_month", F.min("m").over(Window.partitionBy("customer_key")))
+    counts = (with_cohort
               .groupBy("cohort_month",
                        months_between_calendar("cohort_month", "m").cast("int").alias("months_since"))
               .agg(F.count(F.lit(1)).alias("active_customers")))
-    # One row per cohort month: a calendar-bounded table.
-    return (lookup_join(counts, sizes, [("cohort_month", "__cm")], "left")
-            .select("cohort_month", "months_since", "active_customers", "cohort_size"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", "active_customers",
+                         size.cast("long").alias("cohort_size"))
 
 
 def dormant_customers(w: SalesWarehouse) -> DataFrame:
@@ -504,14 +509,17 @@ def products_by_category(w: SalesWarehouse) -> DataFrame:
 def frequent_product_pairs(w: SalesWarehouse, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` orders.
 
-    Baskets are reduced to distinct (order, product) rows first.  A pair can
-    only reach the threshold if both products do, so baskets are pruned to
-    products in at least ``min_orders`` orders before the self-join on the
-    order (the a-priori rule); the join then pairs only those, and adaptive
-    execution splits an order that holds a large share of all lines.
+    Baskets are reduced to distinct (order, product) rows and checkpointed
+    once, since the support count and both sides of the self-join read
+    them.  A pair can only reach the threshold if both products do, so
+    baskets are pruned to products in at least ``min_orders`` orders before
+    the self-join on the order (the a-priori rule); adaptive execution
+    splits an order that holds a large share of all lines.
     """
+    ensure_checkpoint_dir(w.sales.sparkSession)
     baskets = (w.sales.filter(F.col("product_key").isNotNull())
-               .select("order_number", "product_key").distinct())
+               .select("order_number", "product_key").distinct()
+               .checkpoint(eager=True))
     frequent = (baskets.groupBy(F.col("product_key").alias("__fp"))
                 .agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") >= min_orders)
                 .select("__fp"))
