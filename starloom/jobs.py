@@ -152,6 +152,9 @@ product_cost_history = _check(reports.product_cost_history)
 sales_by_product_version = _check(reports.sales_by_product_version)
 approx_distinct_customers_by_month = _check(reports.approx_distinct_customers_by_month)
 approx_order_value_quantiles = _check(reports.approx_order_value_quantiles)
+sales_repair_summary = _check(reports.sales_repair_summary)
+customer_gender_conflicts = _check(reports.customer_gender_conflicts)
+gross_margin_by_category = _check(reports.gross_margin_by_category)
 
 
 # -- Raw feed checks ----------------------------------------------------------

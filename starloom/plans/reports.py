@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import (
-    fill_nulls, month_start, months_between_calendar, split_composite_key, truncate_to_date,
-    whole_years_between,
+    fill_nulls, month_start, months_between_calendar, parse_int_date, repair_amount, repair_price,
+    split_composite_key, truncate_to_date, whole_years_between,
 )
 from starloom.operators import count_strictly_before, lookup_join, top_k_with_ties, valid_on
 from starloom.plans.gold import GOLD_CTES_SQL
 from starloom.plans.model import SalesWarehouse
+from starloom.plans.silver import int_date_sql
 from starloom.schemas import PRODUCTS
 from starloom.session import ensure_checkpoint_dir
 
@@ -872,3 +873,94 @@ FROM silver_sales s JOIN silver_products v
   ON s.sls_prd_key = v.prd_key AND s.sls_order_dt >= v.prd_start_dt
  AND (v.prd_end_dt IS NULL OR s.sls_order_dt <= v.prd_end_dt)
 GROUP BY 1, 2, 3"""
+
+
+# -- Data-quality impact and margins -----------------------------------------
+
+def sales_repair_summary(w: SalesWarehouse) -> DataFrame:
+    """How many sales lines cleaning changed, per kind of repair.
+
+    Cleaning keeps every line, so each raw line and its cleaned form are
+    compared in one projection of the same scan (the cleaned columns are
+    computed from the raw ones); one aggregation counts all repair kinds.
+    """
+    raw = w.bronze["crm_sales_details"]
+    a, q, p = "sls_sales", "sls_quantity", "sls_price"
+    amount, price = repair_amount(a, q, p), repair_price(a, q, p)
+    cleared = {c: F.col(c).isNotNull() & parse_int_date(c).isNull()
+               for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")}
+    kinds = [
+        ("amount_recomputed", ~amount.eqNullSafe(F.col(a))),
+        ("price_derived", ~price.eqNullSafe(F.col(p))),
+        ("order_date_cleared", cleared["sls_order_dt"]),
+        ("ship_date_cleared", cleared["sls_ship_dt"]),
+        ("due_date_cleared", cleared["sls_due_dt"]),
+    ]
+    counts = raw.agg(F.count(F.lit(1)).alias("total"),
+                     *[F.count_if(cond).alias(name) for name, cond in kinds])
+    stack = F.explode(F.array(*[F.struct(F.lit(name).alias("repair"), F.col(name).alias("lines"))
+                                for name, _ in kinds]))
+    return counts.select("total", stack.alias("s")).select(
+        "s.repair", F.col("s.lines").cast("long").alias("lines"),
+        (F.lit(100.0) * F.col("s.lines") / F.col("total")).alias("share_pct"))
+
+
+def customer_gender_conflicts(w: SalesWarehouse) -> DataFrame:
+    """Customers whose CRM and ERP records state different known genders.
+
+    Both sources are cleaned first, so only decoded values ('Male',
+    'Female') are compared; unknowns on either side are not conflicts.
+    """
+    s = w.silver
+    crm = s["silver_customers"].filter(F.col("cst_gndr") != "n/a").select(
+        "cst_id", "cst_key", F.col("cst_gndr").alias("crm_gender"))
+    erp = s["silver_demographics"].filter(F.col("gen") != "n/a").select(
+        F.col("cid"), F.col("gen").alias("erp_gender")).distinct()
+    return (crm.join(erp, crm.cst_key == erp.cid)
+            .filter(F.col("crm_gender") != F.col("erp_gender"))
+            .select(F.col("cst_id").alias("customer_id"), F.col("cst_key").alias("customer_number"),
+                    "crm_gender", "erp_gender"))
+
+
+def gross_margin_by_category(w: SalesWarehouse) -> DataFrame:
+    """Revenue, cost of goods (quantity times the product's current cost) and
+    margin per product category; unmatched lines form the NULL category."""
+    lines = _with_dim(w.sales, w, "products", ["category", "cost"])
+    cogs = F.col("quantity").cast("long") * F.col("cost")
+    per_cat = lines.groupBy("category").agg(
+        _bigint_sum("sales_amount").alias("revenue"),
+        F.sum(cogs).cast("long").alias("cost_of_goods"))
+    margin = F.col("revenue") - F.col("cost_of_goods")
+    return per_cat.select("category", "revenue", "cost_of_goods", margin.alias("gross_margin"),
+                          (F.lit(100.0) * margin / F.col("revenue")).alias("margin_pct"))
+
+
+def _repair_sql() -> str:
+    amount = ("CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price) "
+              "THEN sls_quantity * abs(sls_price) ELSE sls_sales END")
+    price = ("CASE WHEN sls_price IS NULL OR sls_price <= 0 THEN CAST(sls_sales // nullif(sls_quantity, 0) "
+             "AS INTEGER) ELSE sls_price END")
+    kinds = [("amount_recomputed", f"({amount}) IS DISTINCT FROM sls_sales"),
+             ("price_derived", f"({price}) IS DISTINCT FROM sls_price")]
+    kinds += [(f"{n}_date_cleared", f"{c} IS NOT NULL AND ({int_date_sql(c)}) IS NULL")
+              for n, c in (("order", "sls_order_dt"), ("ship", "sls_ship_dt"), ("due", "sls_due_dt"))]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS repair, count(*) FILTER (WHERE {cond}) AS lines, "
+        f"100.0 * count(*) FILTER (WHERE {cond}) / count(*) AS share_pct FROM crm_sales_details"
+        for name, cond in kinds)
+
+
+SALES_REPAIR_SUMMARY_SQL = _repair_sql()
+
+CUSTOMER_GENDER_CONFLICTS_SQL = f"""{_G}
+SELECT DISTINCT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_gndr AS crm_gender,
+       d.gen AS erp_gender
+FROM silver_customers c JOIN silver_demographics d ON d.cid = c.cst_key
+WHERE c.cst_gndr != 'n/a' AND d.gen != 'n/a' AND c.cst_gndr != d.gen"""
+
+GROSS_MARGIN_BY_CATEGORY_SQL = f"""{_G}
+SELECT category, revenue, cost_of_goods, revenue - cost_of_goods AS gross_margin,
+       100.0 * (revenue - cost_of_goods) / revenue AS margin_pct
+FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
+             CAST(sum(CAST(f.quantity AS BIGINT) * p.cost) AS BIGINT) AS cost_of_goods
+      FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key GROUP BY 1)"""

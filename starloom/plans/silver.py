@@ -165,16 +165,17 @@ FROM crm_prd_info
 """
 
 
-def _int_date_sql(col: str) -> str:
+def int_date_sql(col: str) -> str:
+    """DuckDB expression parsing a yyyyMMdd integer column like :func:`parse_int_date`."""
     return (f"CASE WHEN {col} > 0 AND length(CAST({col} AS VARCHAR)) = 8 "
             f"THEN CAST(try_strptime(CAST({col} AS VARCHAR), '%Y%m%d') AS DATE) END")
 
 
 SILVER_SALES_SQL = f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_int_date_sql('sls_order_dt')} AS sls_order_dt,
-       {_int_date_sql('sls_ship_dt')} AS sls_ship_dt,
-       {_int_date_sql('sls_due_dt')} AS sls_due_dt,
+       {int_date_sql('sls_order_dt')} AS sls_order_dt,
+       {int_date_sql('sls_ship_dt')} AS sls_ship_dt,
+       {int_date_sql('sls_due_dt')} AS sls_due_dt,
        CAST(CASE WHEN sls_sales IS NULL OR sls_sales <= 0 OR sls_sales != sls_quantity * abs(sls_price)
                  THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS INTEGER) AS sls_sales,
        sls_quantity,
