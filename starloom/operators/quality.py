@@ -54,8 +54,21 @@ def check_non_negative(df: DataFrame, col: str) -> DataFrame:
 
 
 def check_date_order(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    """Rows where any (earlier, later) pair is reversed; equal dates pass."""
-    return df.filter(_any([F.col(a) > F.col(b) for a, b in pairs]))
+    """Rows where any (earlier, later) pair is reversed; equal dates pass.
+
+    Pairs sharing an earlier column are tested as ``earlier > least(later,
+    ...)``: ``least`` skips NULLs, so this is true exactly when the earlier
+    date follows some non-NULL later date -- the same as the OR of the
+    comparisons -- while the earlier column's expression appears once.
+    That keeps the generated filter small when the dates are computed
+    columns that Catalyst inlines into the filter.
+    """
+    laters: dict[str, list[str]] = {}
+    for a, b in pairs:
+        laters.setdefault(a, []).append(b)
+    conds = [F.col(a) > (F.col(bs[0]) if len(bs) == 1 else F.least(*[F.col(b) for b in bs]))
+             for a, bs in laters.items()]
+    return df.filter(_any(conds))
 
 
 def implausible_int_date(c: Column, lo: int = 19000101, hi: int = 20500101) -> Column:
