@@ -8,7 +8,9 @@ from starloom.plans.model import open_warehouse
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    # A fresh DataFrame over the same plan, so an earlier run of ``df`` (whose
+    # adaptive plan would print both its final and initial forms) is not shown.
+    return df.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
 def test_fact_lookups_are_broadcast_and_scan_is_pruned(spark, sf001):
