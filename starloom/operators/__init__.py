@@ -9,7 +9,9 @@ from starloom.operators.quality import (
     duplicate_keys, implausible_int_date, sort_rows,
 )
 from starloom.operators.ranking import count_strictly_before, top_k_with_ties
-from starloom.operators.validity import close_validity, current_versions, valid_on
+from starloom.operators.validity import (
+    close_validity, current_versions, largest_group, valid_on, with_neighbours,
+)
 
 __all__ = [
     "latest_per_key", "enrich", "hot_keys", "lookup_join", "resolve_keys", "Numbered",
@@ -17,5 +19,6 @@ __all__ = [
     "check_date_range", "check_int_date", "check_measures", "check_non_negative",
     "check_primary_key", "check_references", "check_whitespace", "distinct_values",
     "duplicate_keys", "implausible_int_date", "sort_rows", "count_strictly_before",
-    "top_k_with_ties", "close_validity", "current_versions", "valid_on",
+    "top_k_with_ties", "close_validity", "current_versions", "largest_group", "valid_on",
+    "with_neighbours",
 ]

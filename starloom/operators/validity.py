@@ -1,23 +1,80 @@
-"""Validity intervals of versioned rows."""
+"""Validity intervals of versioned rows, and values of neighbouring rows.
+
+Neighbour values (the next or previous row of the same key in a given
+order) are what ``lead`` and ``lag`` compute over a window partitioned by
+the key.  Such a window holds a key's whole group in one task, so the
+largest group is measured first: within ``max_group_rows`` the window is
+used; beyond it every row gets its global position in (key, order) from
+the distributed numbering, and the neighbour is found with an equi-join
+on position +/- 1 -- positions are unique, so that join spreads evenly
+however skewed the keys are.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.keys import ordinal_positions
+
+DEFAULT_MAX_GROUP_ROWS = 1_000_000
+
+
+def _order_cols(order: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in order]
+
+
+def largest_group(df: DataFrame, keys: list[str]) -> int:
+    """Rows in the largest key group (0 for an empty DataFrame)."""
+    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
+def with_neighbours(df: DataFrame, keys: list[str], order: list[str],
+                    take: dict[str, tuple[str, int]],
+                    max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+    """Add columns holding values of neighbouring rows within each key group.
+
+    ``take`` maps a new column name to ``(source column, offset)``: offset
+    +1 is the next row, -1 the previous one, in ``order`` (ascending, NULLs
+    first).  Rows without such a neighbour get NULL.
+    """
+    if largest_group(df, keys) <= max_group_rows:
+        w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
+        out = df
+        for name, (col, offset) in take.items():
+            shifted = F.lead(col, offset) if offset > 0 else F.lag(col, -offset)
+            out = out.withColumn(name, shifted.over(w))
+        return out
+
+    numbered = ordinal_positions(df, _order_cols(keys + order), "__nb_pos").df
+    out = numbered
+    by_offset: dict[int, list[tuple[str, str]]] = {}
+    for name, (col, offset) in take.items():
+        by_offset.setdefault(offset, []).append((name, col))
+    for offset, cols in by_offset.items():
+        shifted = numbered.select(
+            (F.col("__nb_pos") - offset).alias("__nb_at"),
+            *[F.col(k).alias(f"__nb_k{i}") for i, k in enumerate(keys)],
+            *[F.col(col).alias(name) for name, col in cols])
+        cond = F.col("__nb_pos") == F.col("__nb_at")
+        for i, k in enumerate(keys):
+            cond = cond & F.col(k).eqNullSafe(F.col(f"__nb_k{i}"))
+        out = out.join(shifted, cond, "left").drop("__nb_at", *[f"__nb_k{i}" for i in range(len(keys))])
+    return out.drop("__nb_pos")
+
 
 def close_validity(df: DataFrame, keys: list[str], start: str, tiebreak: list[str],
-                   end: str) -> DataFrame:
+                   end: str, max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
     """Set ``end`` to the day before the next version's start.
 
     Versions of one key are ordered by ``start`` ascending (NULLs first),
     then ``tiebreak``.  The last version, or one followed by a NULL start,
     stays open (NULL end).  The result is a date.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(start).asc_nulls_first(),
-                                          *[F.col(c).asc_nulls_first() for c in tiebreak])
-    next_start = F.lead(F.col(start)).over(w)
-    return df.withColumn(end, F.date_sub(next_start.cast("date"), 1))
+    out = with_neighbours(df, keys, [start, *tiebreak], {"__next_start": (start, 1)}, max_group_rows)
+    return (out.withColumn(end, F.date_sub(F.col("__next_start").cast("date"), 1))
+            .drop("__next_start"))
 
 
 def current_versions(df: DataFrame, end: str) -> DataFrame:

@@ -20,7 +20,9 @@ from starloom.functions import (
     fill_nulls, month_start, months_between_calendar, parse_int_date, repair_amount, repair_price,
     split_composite_key, truncate_to_date, whole_years_between,
 )
-from starloom.operators import count_strictly_before, lookup_join, top_k_with_ties, valid_on
+from starloom.operators import (
+    count_strictly_before, lookup_join, top_k_with_ties, valid_on, with_neighbours,
+)
 from starloom.plans.gold import GOLD_CTES_SQL
 from starloom.plans.model import SalesWarehouse
 from starloom.plans.silver import int_date_sql
@@ -546,22 +548,19 @@ def product_cost_history(w: SalesWarehouse) -> DataFrame:
     """Each product version's cost next to the previous version's.
 
     Versions are grouped by the raw key exactly as the silver products are,
-    so the previous version and the end date come from the same window.
+    so the previous version's cost and the next version's start (for the
+    end date) come from the same neighbour lookup.
     """
-    bronze = w.bronze[PRODUCTS]
-    versions = Window.partitionBy("prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(),
-                                                      F.col("prd_id").asc_nulls_first())
-    cost = fill_nulls("prd_cost", 0)
     _, short_key = split_composite_key("prd_key")
-    hist = bronze.select(
-        "prd_id", short_key.alias("short_key"),
+    versions = w.bronze[PRODUCTS].withColumn("__cost", fill_nulls("prd_cost", 0))
+    hist = with_neighbours(versions, ["prd_key"], ["prd_start_dt", "prd_id"],
+                           {"__next_start": ("prd_start_dt", 1), "prev_cost": ("__cost", -1)})
+    return hist.select(
+        "prd_id", short_key.alias("prd_key"),
         truncate_to_date("prd_start_dt").alias("prd_start_dt"),
-        F.date_sub(F.lead("prd_start_dt").over(versions).cast("date"), 1).alias("prd_end_dt"),
-        cost.alias("prd_cost"),
-        F.lag(cost).over(versions).alias("prev_cost"))
-    return hist.select("prd_id", F.col("short_key").alias("prd_key"), "prd_start_dt", "prd_end_dt",
-                       "prd_cost", "prev_cost",
-                       (F.col("prd_cost") - F.col("prev_cost")).alias("cost_change"))
+        F.date_sub(F.col("__next_start").cast("date"), 1).alias("prd_end_dt"),
+        F.col("__cost").alias("prd_cost"), "prev_cost",
+        (F.col("__cost") - F.col("prev_cost")).alias("cost_change"))
 
 
 def sales_by_product_version(w: SalesWarehouse) -> DataFrame:

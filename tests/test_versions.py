@@ -109,3 +109,24 @@ def test_fact_keeps_unmatched_and_multiplies(spark):
     assert len(by_order["SO1"]) == 2
     assert by_order["SO2"][0].product_key is None and by_order["SO2"][0].customer_key == 1
     assert sorted((r.product_key is None, r.customer_key is None) for r in by_order["SO3"]) == [(False, True), (True, True)]
+
+
+def test_neighbours_by_position_equal_window(spark):
+    from starloom.operators import with_neighbours
+
+    # A third of the rows share one key; starts repeat and some are NULL.
+    rows = [(0 if i % 3 == 0 else i % 17, None if i % 11 == 0 else i % 40, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "k bigint, s int, id bigint")
+    take = {"nxt": ("s", 1), "prev_id": ("id", -1)}
+    by_window = with_neighbours(df, ["k"], ["s", "id"], take)
+    by_position = with_neighbours(df, ["k"], ["s", "id"], take, max_group_rows=0)
+    canon = lambda d: sorted((tuple(r) for r in d.select("k", "s", "id", "nxt", "prev_id").collect()),
+                             key=lambda r: tuple((v is None, v or 0) for v in r))
+    assert canon(by_position) == canon(by_window)
+
+
+def test_version_end_dates_by_position(spark):
+    from starloom.operators import close_validity
+
+    got = close_validity(_products(spark), ["prd_key"], "prd_start_dt", ["prd_id"], "end", max_group_rows=0)
+    assert {r.prd_id: r.end for r in got.collect()} == {i: e for i, _, _, e in VERSION_CASES}
