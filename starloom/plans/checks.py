@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -200,21 +201,24 @@ REPORT_SCHEMA = "check_id string, check_name string, findings bigint, passed boo
 
 
 def run_checks(spark: SparkSession, w: SalesWarehouse, checks: list[Check],
-               report_dir: str) -> DataFrame:
+               report_dir: str, parallel: int = 4) -> DataFrame:
     """Write each check's rows to ``report_dir/<check name>`` and summarize.
 
-    ``findings`` is the number of rows written; ``passed`` is true when
-    there are none, and NULL for checks that only list values.  The
-    summary is written beside the check tables as ``summary``.
+    ``findings`` is the number of rows written, counted during the write;
+    ``passed`` is true when there are none, and NULL for checks that only
+    list values.  The checks are independent, so up to ``parallel`` of them
+    are submitted at once and Spark schedules their tasks side by side.
+    The summary is written beside the check tables as ``summary``.
     """
-    rows = []
-    for check in checks:
+    def run(check: Check) -> tuple:
         path = f"{report_dir.rstrip('/')}/{check.name}"
         counted = Observation(f"check_{check.name}_{uuid.uuid4().hex[:8]}")
         check.run(w).observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
         findings = int(counted.get["n"])
-        rows.append((check.check_id, check.name, findings,
-                     None if check.lists_values else findings == 0))
+        return (check.check_id, check.name, findings, None if check.lists_values else findings == 0)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(run, checks))
     summary = spark.createDataFrame(rows, REPORT_SCHEMA)
     summary.write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/summary")
     return summary
