@@ -52,13 +52,16 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 condition: Column | None = None, *,
                 broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
                 small_rows: int | None = None,
-                salt_buckets: int = 32, hot_fraction: float = 0.01) -> DataFrame:
+                salt_buckets: int = 32, hot_fraction: float = 0.01,
+                collation: str | None = None) -> DataFrame:
     """Join ``big`` to ``small`` on ``on`` (names, or (big, small) name pairs).
 
     Column names of the two sides must not clash except where a key has
     the same name on both sides, in which case the big side's copy is kept.
     ``condition`` adds a non-equality predicate over both sides' columns.
-    ``how`` is ``left`` or ``inner``.
+    ``how`` is ``left`` or ``inner``.  Keys compare byte for byte unless a
+    ``collation`` is given, such as ``UTF8_LCASE_RTRIM`` to ignore case and
+    trailing spaces; a collated key still plans as a hash join.
     """
     pairs = _pairs(on)
     same_named = [b for b, s in pairs if b == s]
@@ -67,9 +70,12 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
         renamed = renamed.withColumnRenamed(b, f"__sl_r_{b}")
     rpairs = [(b, f"__sl_r_{b}" if b == s else s) for b, s in pairs]
 
+    def key(c: str) -> Column:
+        return F.collate(F.col(c), collation) if collation else F.col(c)
+
     rows = small.count() if small_rows is None else small_rows
     if rows <= broadcast_max_rows:
-        cond = [F.col(b) == F.col(s) for b, s in rpairs]
+        cond = [key(b) == key(s) for b, s in rpairs]
         if condition is not None:
             cond.append(_rebind(condition, same_named))
         out = big.join(F.broadcast(renamed), _and(cond), how)
@@ -78,7 +84,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     keys = [b for b, _ in rpairs]
     hot = hot_keys(big, keys, hot_fraction)
     any_null = _or([F.col(k).isNull() for k in keys])
-    if hot:
+    if hot and not collation:
         is_hot_big = _or([_and([F.col(k) == F.lit(v) for k, v in zip(keys, vals)]) for vals in hot])
         is_hot_small = _or([_and([F.col(s) == F.lit(v) for (_, s), v in zip(rpairs, vals)])
                             for vals in hot])
@@ -88,7 +94,7 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     salted_big = big.withColumn(_SALT, F.when(any_null | is_hot_big, spread).otherwise(F.lit(0)).cast("int"))
     salts = F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     salted_small = renamed.withColumn(_SALT + "_r", F.explode(salts))
-    cond = [F.col(b) == F.col(s) for b, s in rpairs] + [F.col(_SALT) == F.col(_SALT + "_r")]
+    cond = [key(b) == key(s) for b, s in rpairs] + [F.col(_SALT) == F.col(_SALT + "_r")]
     if condition is not None:
         cond.append(_rebind(condition, same_named))
     out = salted_big.join(salted_small, _and(cond), how)

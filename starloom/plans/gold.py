@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import prefer_source
-from starloom.operators import Numbered, current_versions, enrich, resolve_keys, surrogate_keys
+from starloom.operators import (
+    Numbered, current_versions, enrich, project_rename, resolve_keys, surrogate_keys,
+)
 from starloom.plans.silver import SILVER_CTES_SQL
 from starloom.schemas import GOLD, UNKNOWN
 
@@ -93,14 +95,10 @@ def fact_sales(sales: DataFrame, products: Numbered, customers: Numbered) -> Dat
                                 "product_key", small_rows=products.rows)
     with_both = resolve_keys(with_product, customers.df, ("sls_cust_id", "customer_id"),
                              "customer_key", small_rows=customers.rows)
-    return with_both.select(
-        F.col("sls_ord_num").alias("order_number"), "product_key", "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"))
+    return project_rename(with_both, {
+        "sls_ord_num": "order_number", "product_key": "product_key", "customer_key": "customer_key",
+        "sls_order_dt": "order_date", "sls_ship_dt": "shipping_date", "sls_due_dt": "due_date",
+        "sls_sales": "sales_amount", "sls_quantity": "quantity", "sls_price": "price"})
 
 
 @dataclass(frozen=True)

@@ -21,7 +21,7 @@ from starloom.plans.silver import SILVER_BUILDERS
 from starloom.operators import Numbered
 from starloom.schemas import BRONZE, FEED_TABLES, SILVER_SOURCE
 from starloom.session import LOAD_DATE
-from starloom.sources.audit import AuditEntry, AuditLog, Timer
+from starloom.sources.audit import AuditEntry, AuditLog, Timer, describe_error
 from starloom.sources.csv_feed import CORRUPT, accepted_rows, parse_feed, rejected_lines
 from starloom.sources.layers import LayerStore, publish_view
 
@@ -49,7 +49,7 @@ def new_audit(spark: SparkSession, store: LayerStore, as_of: _dt.datetime) -> Au
 
 def _failed(audit: AuditLog, layer: str, table: str, timer: Timer, error: Exception) -> None:
     audit.record(AuditEntry(layer, table, status="failed", seconds=timer.seconds,
-                            error=f"{type(error).__name__}: {error}"[:4000]))
+                            error=describe_error(error)))
 
 
 def feed_rejects(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from starloom.functions import (
     decode_codes, fill_nulls, null_future_dates, parse_int_date, remove_separator,
     repair_amount, repair_price, split_composite_key, standardize_values, strip_prefix,
-    trim_spaces, truncate_to_date,
+    truncate_to_date,
 )
-from starloom.operators import close_validity, latest_per_key
+from starloom.operators import close_validity, drop_null_keys, latest_per_key, trim_columns
 from starloom.schemas import (
     COUNTRY_ALIASES, CRM_GENDER, ERP_GENDER, ERP_ID_PREFIX, MARITAL_STATUS, PRODUCT_LINE, SILVER,
     UNKNOWN,
@@ -45,12 +45,10 @@ def silver_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     last name, marital status and gender.  ``cst_key`` is kept as delivered.
     """
     latest = latest_per_key(
-        bronze.filter(F.col("cst_id").isNotNull()), ["cst_id"], "cst_create_date",
+        drop_null_keys(bronze, ["cst_id"]), ["cst_id"], "cst_create_date",
         ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
-    cleaned = latest.select(
-        "cst_id", "cst_key",
-        trim_spaces("cst_firstname").alias("cst_firstname"),
-        trim_spaces("cst_lastname").alias("cst_lastname"),
+    cleaned = trim_columns(latest, ["cst_firstname", "cst_lastname"]).select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname",
         decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
         decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
         "cst_create_date")

@@ -99,3 +99,23 @@ def test_salted_lookup_join_spreads_null_keys(spark):
     small = spark.createDataFrame([(1, "one")], "lk bigint, name string")
     out = lookup_join(big, small, [("k", "lk")], "left", broadcast_max_rows=0)
     assert out.count() == 501 and out.filter(F.col("name").isNotNull()).count() == 1
+
+
+def test_collated_lookup_ignores_case_and_trailing_spaces(spark):
+    big = spark.createDataFrame([("p-1 ",), ("P-1",), ("P-2",)], "k string")
+    small = spark.createDataFrame([("P-1", "one")], "lk string, name string")
+    exact = lookup_join(big, small, [("k", "lk")], "left").filter(F.col("name").isNotNull()).count()
+    loose = lookup_join(big, small, [("k", "lk")], "left", collation="UTF8_LCASE_RTRIM")
+    assert exact == 1 and loose.filter(F.col("name").isNotNull()).count() == 2
+
+
+def test_csv_ingest_pairs_rows_and_rejects(spark, tmp_path):
+    from starloom.sources.csv_feed import csv_ingest
+    from starloom.schemas import BRONZE, LOCATIONS
+
+    path = tmp_path / "loc.csv"
+    # Made-up location lines; the third has an extra field.
+    path.write_text("cid,cntry\nCN-1,DE\nCN-2,\nCN-3,Peru,extra\n")
+    ok, bad = csv_ingest(spark, str(path), BRONZE[LOCATIONS], "erp_loc_a101")
+    assert sorted((r.cid, r.cntry) for r in ok.collect()) == [("CN-1", "DE"), ("CN-2", None)]
+    assert [(r.feed, r.line_number, r.line) for r in bad.collect()] == [("erp_loc_a101", 4, "CN-3,Peru,extra")]
