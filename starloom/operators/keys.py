@@ -3,9 +3,10 @@
 ``row_number()`` over a window with no partition sends every row to one
 task.  Instead rows are range-partitioned on the order, sorted within each
 partition and tagged with their partition and position; that result is
-checkpointed to the shared folder so the sampled range bounds are fixed,
-and the per-partition counts (one small row per partition) give each
-partition its offset.  The numbering then needs no further shuffle.
+written once as Parquet to the shared folder so the sampled range bounds
+are fixed (and later lookups read only the columns they need), and the
+per-partition counts (one small row per partition) give each partition
+its offset.  The numbering then needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import ensure_checkpoint_dir
+from starloom.session import new_work_dir
 
 _PART = "__sl_part"
 _POS = "__sl_pos"
@@ -45,15 +46,16 @@ def ordinal_positions(df: DataFrame, order, name: str, start: int = 0,
     arbitrary but fixed order.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = _as_order(order) + [F.col(_TIE).asc()]
-    ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
-              .repartitionByRange(n, *ordered)
-              .sortWithinPartitions(*ordered)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_POS, F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    path = new_work_dir(spark, "numbered")
+    (df.withColumn(_TIE, F.monotonically_increasing_id())
+     .repartitionByRange(n, *ordered)
+     .sortWithinPartitions(*ordered)
+     .withColumn(_PART, F.spark_partition_id())
+     .withColumn(_POS, F.monotonically_increasing_id())
+     .write.parquet(path))
+    ranged = spark.read.parquet(path)
     # One row per partition: a bounded result, safe to bring to the driver.
     counts = {r[0]: r[1] for r in ranged.groupBy(_PART).count().collect()}
     size = (max(counts) + 1) if counts else 1

@@ -41,16 +41,33 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str,
 
 
 def count_strictly_before(df: DataFrame, value: str, name: str, descending: bool = False,
-                          ) -> tuple[DataFrame, int]:
+                          max_window_rows: int = 1_000_000) -> tuple[DataFrame, int]:
     """Add ``name`` = number of rows whose ``value`` sorts strictly before this row's.
 
     Ascending order counts smaller values; ``descending`` counts larger ones.
-    Returns the DataFrame and the total row count.  Rows with a NULL value
-    get a NULL count.
+    Returns the DataFrame and the number of ranked (non-NULL) rows; rows
+    with a NULL value are not ranked and get NULL.
+
+    The counts come from the histogram of values (one row per distinct
+    value, built with partial aggregation).  When it has at most
+    ``max_window_rows`` values, a running sum over it -- a bounded table --
+    gives each value its count and a broadcast join hands it back.  Beyond
+    that, rows are numbered in value order by the distributed numbering and
+    each value's smallest number is its count.
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    numbered = ordinal_positions(df, [order], "__sl_ord")
+    ranked = df.filter(F.col(value).isNotNull())
+    hist = ranked.groupBy(value).agg(F.count(F.lit(1)).alias("__sl_n"))
+    stats = hist.agg(F.count(F.lit(1)).alias("d"), F.sum("__sl_n").alias("n")).first()
+    distinct, total = int(stats["d"]), int(stats["n"] or 0)
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    if distinct <= max_window_rows:
+        running = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        firsts = hist.select(F.col(value).alias("__sl_v"),
+                             F.coalesce(F.sum("__sl_n").over(running), F.lit(0)).cast("long").alias(name))
+        out = lookup_join(df, firsts, [(value, "__sl_v")], "left", small_rows=distinct)
+        return out.drop("__sl_v"), total
+    numbered = ordinal_positions(ranked, [order], "__sl_ord")
     firsts = (numbered.df.groupBy(value).agg(F.min("__sl_ord").alias(name))
               .withColumnRenamed(value, "__sl_v"))
-    out = lookup_join(numbered.df, firsts, [(value, "__sl_v")], "left")
-    return out.drop("__sl_v", "__sl_ord"), numbered.rows
+    out = lookup_join(df, firsts, [(value, "__sl_v")], "left")
+    return out.drop("__sl_v"), total

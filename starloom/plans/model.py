@@ -16,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.gold import StarSchema, dim_customers, dim_products, fact_sales
 from starloom.plans.silver import SILVER_BUILDERS
 from starloom.schemas import SILVER_SOURCE
-from starloom.session import LOAD_DATE
+from starloom.session import LOAD_DATE, new_work_dir
 from starloom.sources.raw import read_feeds
 
 
+# Upper bound on rows per written fact file, so a large task writes several
+# moderate files rather than one huge one.
+FACT_ROWS_PER_FILE = 2_000_000
+
+
 class SalesWarehouse:
     """Silver and gold views over one set of bronze tables."""
 
@@ -45,11 +50,19 @@ class SalesWarehouse:
 
     @cached_property
     def gold(self) -> StarSchema:
+        """The star schema, built once: both dimensions are numbered (and
+        stored by the numbering), then the fact is built on them and written
+        as Parquet to the shared folder, so every report reads the same
+        snapshot with column pruning instead of re-cleaning the sales feed."""
         s = self.silver
         customers = dim_customers(s["silver_customers"], s["silver_demographics"],
                                   s["silver_locations"])
         products = dim_products(s["silver_products"], s["silver_categories"])
-        return StarSchema(customers, products, fact_sales(s["silver_sales"], products, customers))
+        fact = fact_sales(s["silver_sales"], products, customers)
+        spark = fact.sparkSession
+        path = new_work_dir(spark, "gold-fact")
+        fact.write.option("maxRecordsPerFile", FACT_ROWS_PER_FILE).parquet(path)
+        return StarSchema(customers, products, spark.read.parquet(path))
 
     # Shorthands used by reports and checks.
     @property

@@ -119,3 +119,14 @@ def test_csv_ingest_pairs_rows_and_rejects(spark, tmp_path):
     ok, bad = csv_ingest(spark, str(path), BRONZE[LOCATIONS], "erp_loc_a101")
     assert sorted((r.cid, r.cntry) for r in ok.collect()) == [("CN-1", "DE"), ("CN-2", None)]
     assert [(r.feed, r.line_number, r.line) for r in bad.collect()] == [("erp_loc_a101", 4, "CN-3,Peru,extra")]
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_count_strictly_before_by_numbering(spark, skewed, descending):
+    data = skewed.withColumn("id", F.monotonically_increasing_id())
+    small, n1 = count_strictly_before(data, "v", "before", descending=descending)
+    large, n2 = count_strictly_before(data, "v", "before", descending=descending, max_window_rows=0)
+    canon = lambda d: sorted(((r.id, r.before) for r in d.collect()), key=lambda t: (t[0], t[1] is None, t[1] or 0))
+    assert n1 == n2 == data.filter(F.col("v").isNotNull()).count()
+    assert canon(small) == canon(large)
+    assert all(r.before is None for r in small.filter(F.col("v").isNull()).collect())
