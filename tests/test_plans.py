@@ -4,6 +4,7 @@ keys are handled before the shuffle, and dimension lookups broadcast."""
 from __future__ import annotations
 
 from starloom.plans import reports
+from starloom.plans.gold import fact_sales
 from starloom.plans.model import open_warehouse
 
 
@@ -13,9 +14,10 @@ def _plan(df) -> str:
     return df.select("*")._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_lookups_are_broadcast_and_scan_is_pruned(spark, sf001):
+def test_fact_lookups_are_broadcast(spark, sf001):
     w = open_warehouse(spark, sf001)
-    plan = _plan(w.sales)
+    g = w.gold
+    plan = _plan(fact_sales(w.silver["silver_sales"], g.dim_products, g.dim_customers))
     assert plan.count("BroadcastHashJoin") == 2
     assert "SortMergeJoin" not in plan
 
@@ -26,19 +28,28 @@ def test_latest_record_limits_before_the_shuffle(spark, sf001):
     assert "PushedFilters: [IsNotNull(cst_id)]" in plan
 
 
-def _sales_read_schema(plan: str) -> str:
+def _read_schema(plan: str, table_hint: str) -> str:
     for part in plan.split("FileScan parquet")[1:]:
-        if "crm_sales_details" in part.split("\n")[0] or "crm_sales_details" in part[:2000]:
+        if table_hint in part[:3000]:
             return part.split("ReadSchema: ")[1].split("\n")[0]
-    raise AssertionError("no scan of the sales table")
+    raise AssertionError(f"no scan of {table_hint}")
 
 
-def test_reports_prune_unused_columns_at_the_scan(spark, sf001):
+def test_silver_prunes_unused_columns_at_the_scan(spark, sf001):
     w = open_warehouse(spark, sf001)
-    schema = _sales_read_schema(_plan(reports.sales_by_year(w)))
-    for unused in ("sls_ord_num", "sls_ship_dt", "sls_due_dt"):
+    plan = _plan(w.silver["silver_sales"].select("sls_order_dt", "sls_sales"))
+    schema = _read_schema(plan, "crm_sales_details")
+    for unused in ("sls_ord_num", "sls_ship_dt", "sls_due_dt", "sls_prd_key"):
         assert unused not in schema
-    assert "sls_order_dt" in schema and "sls_sales" in schema
+    assert "sls_order_dt" in schema and "sls_quantity" in schema
+
+
+def test_reports_read_only_their_fact_columns(spark, sf001):
+    w = open_warehouse(spark, sf001)
+    schema = _read_schema(_plan(reports.sales_by_year(w)), "gold-fact")
+    for unused in ("order_number", "shipping_date", "due_date", "price", "product_key"):
+        assert unused not in schema
+    assert "order_date" in schema and "sales_amount" in schema
 
 
 def test_no_python_udfs_anywhere(spark, sf001):
