@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     Adaptive execution re-plans joins and coalesces partitions at run time,
     skew-join splitting handles hot keys in sort-merge joins, and the
     session time zone is pinned so date arithmetic never depends on the host.
+    Generated methods above 8000 bytes of bytecode -- the size the JVM stops
+    compiling -- make Spark split the stage instead of running one huge
+    method in the interpreter; cleaning expressions inlined into filters
+    otherwise hit that limit.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -35,6 +39,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.codegen.hugeMethodLimit", "8000")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.ansi.enabled", "true"))
     for key, value in (extra or {}).items():
