@@ -84,7 +84,11 @@ _OPEN: dict[tuple, SalesWarehouse] = {}
 def open_warehouse(spark: SparkSession, source_dir: str,
                    as_of: _dt.datetime = LOAD_DATE) -> SalesWarehouse:
     """The warehouse over the feeds in ``source_dir``, shared within one
-    Spark application so the dimensions are numbered once per run."""
+    Spark application so the dimensions are numbered once per run.
+
+    The snapshot reflects the feeds when it was first built; open a new
+    :class:`SalesWarehouse` after the feeds change.
+    """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
     if key not in _OPEN:
         _OPEN[key] = SalesWarehouse.from_feeds(spark, source_dir, as_of)

@@ -130,3 +130,19 @@ def test_count_strictly_before_by_numbering(spark, skewed, descending):
     assert n1 == n2 == data.filter(F.col("v").isNotNull()).count()
     assert canon(small) == canon(large)
     assert all(r.before is None for r in small.filter(F.col("v").isNull()).collect())
+
+
+def test_hot_keys_finds_the_dominant_key(spark, skewed):
+    from starloom.operators import hot_keys
+
+    assert (0,) in hot_keys(skewed, ["k"], hot_fraction=0.2, sample_fraction=0.5)
+    assert hot_keys(skewed.filter(F.col("k") != 0), ["k"], hot_fraction=0.2, sample_fraction=0.5) == []
+
+
+def test_small_lookups_are_broadcast_and_large_ones_shuffled(spark, skewed):
+    lookup = spark.createDataFrame([(i, f"n{i}") for i in range(50)], "lk bigint, name string")
+    small = lookup_join(skewed, lookup, [("k", "lk")], "left")
+    large = lookup_join(skewed, lookup, [("k", "lk")], "left", broadcast_max_rows=10)
+    plan = lambda d: d.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan(small)
+    assert "BroadcastHashJoin" not in plan(large) and "__sl_salt" in plan(large)
