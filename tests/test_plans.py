@@ -58,3 +58,15 @@ def test_no_python_udfs_anywhere(spark, sf001):
                reports.frequent_product_pairs, reports.sales_by_product_version):
         plan = _plan(fn(w))
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_single_partition_exchange_over_table_sized_data(spark, sf001):
+    w = open_warehouse(spark, sf001)
+    g = w.gold
+    table_sized = [
+        w.silver["silver_customers"], w.silver["silver_products"], w.silver["silver_sales"],
+        fact_sales(w.silver["silver_sales"], g.dim_products, g.dim_customers),
+        reports.customer_report(w), reports.order_summary(w), reports.customer_retention_cohorts(w),
+    ]
+    for df in table_sized:
+        assert "SinglePartition" not in _plan(df)
