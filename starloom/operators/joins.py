@@ -22,7 +22,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Largest lookup, in rows, that is broadcast; the session setting
+# ``starloom.lookup.broadcastMaxRows`` overrides it.  Lookups are projected to
+# their key and the few attributes a join needs before they are counted.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_SETTING = "starloom.lookup.broadcastMaxRows"
 _SALT = "__sl_salt"
 
 
@@ -50,7 +54,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = 0.01,
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 condition: Column | None = None, *,
-                broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+                broadcast_max_rows: int | None = None,
                 small_rows: int | None = None,
                 salt_buckets: int = 32, hot_fraction: float = 0.01,
                 collation: str | None = None) -> DataFrame:
@@ -70,6 +74,10 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
         renamed = renamed.withColumnRenamed(b, f"__sl_r_{b}")
     rpairs = [(b, f"__sl_r_{b}" if b == s else s) for b, s in pairs]
 
+    if broadcast_max_rows is None:
+        setting = big.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None)
+        broadcast_max_rows = int(setting) if setting else DEFAULT_BROADCAST_ROWS
+
     def key(c: str) -> Column:
         return F.collate(F.col(c), collation) if collation else F.col(c)
 

@@ -21,7 +21,7 @@ from starloom.schemas import BRONZE, SALES
 from starloom.session import LOAD_DATE
 
 
-def read_sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 64) -> DataFrame:
     """The raw sales feed as a stream of Parquet files arriving in ``landing_dir``."""
     return (spark.readStream.schema(BRONZE[SALES])
             .option("maxFilesPerTrigger", files_per_batch)
@@ -29,7 +29,7 @@ def read_sales_stream(spark: SparkSession, landing_dir: str, files_per_batch: in
 
 
 def start_sales_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                       as_of: _dt.datetime = LOAD_DATE, files_per_batch: int = 1,
+                       as_of: _dt.datetime = LOAD_DATE, files_per_batch: int = 64,
                        available_now: bool = True) -> StreamingQuery:
     """Append cleaned sales lines to the Parquet table at ``table_dir``.
 
@@ -74,7 +74,7 @@ def _upsert_days(table_dir: str):
 
 
 def start_daily_sales(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                      as_of: _dt.datetime = LOAD_DATE, files_per_batch: int = 1,
+                      as_of: _dt.datetime = LOAD_DATE, files_per_batch: int = 64,
                       available_now: bool = True) -> StreamingQuery:
     """Keep per-day totals up to date as sales lines stream in.
 

@@ -35,13 +35,15 @@ def test_ingest_and_daily_totals_survive_restart(spark):
     first, second = _lines(120, 0), _lines(90, 120)
     landing = f"{work}/landing"
     _land(spark, landing, first, 3)
-    q1 = streaming.start_sales_ingest(spark, landing, f"{work}/silver", f"{work}/ck1", AS_OF)
-    q2 = streaming.start_daily_sales(spark, landing, f"{work}/daily", f"{work}/ck2", AS_OF)
+    q1 = streaming.start_sales_ingest(spark, landing, f"{work}/silver", f"{work}/ck1", AS_OF, files_per_batch=1)
+    q2 = streaming.start_daily_sales(spark, landing, f"{work}/daily", f"{work}/ck2", AS_OF, files_per_batch=1)
     q1.awaitTermination()
     q2.awaitTermination()
     _land(spark, landing, second, 2)
-    streaming.start_sales_ingest(spark, landing, f"{work}/silver", f"{work}/ck1", AS_OF).awaitTermination()
-    streaming.start_daily_sales(spark, landing, f"{work}/daily", f"{work}/ck2", AS_OF).awaitTermination()
+    streaming.start_sales_ingest(spark, landing, f"{work}/silver", f"{work}/ck1", AS_OF,
+                                 files_per_batch=1).awaitTermination()
+    streaming.start_daily_sales(spark, landing, f"{work}/daily", f"{work}/ck2", AS_OF,
+                                files_per_batch=1).awaitTermination()
 
     batch = silver_sales(spark.createDataFrame(first + second, BRONZE[SALES]), AS_OF)
     got = streaming.read_ingested_sales(spark, f"{work}/silver")
