@@ -388,8 +388,8 @@ def customer_source_coverage(w: SalesWarehouse) -> DataFrame:
     demo_ids = s["silver_demographics"].select(F.col("cid").alias("d")).distinct()
     loc_ids = s["silver_locations"].select(F.col("cid").alias("l")).distinct()
     keys = customers.select(F.col("cst_key").alias("k")).distinct()
-    flagged = (customers.join(demo_ids, customers.cst_key == demo_ids.d, "left")
-               .join(loc_ids, F.col("cst_key") == loc_ids.l, "left")
+    flagged = (lookup_join(lookup_join(customers, demo_ids, [("cst_key", "d")], "left"),
+                           loc_ids, [("cst_key", "l")], "left")
                .select(F.lit("c").alias("t"), F.col("d").isNotNull().alias("hd"),
                        F.col("l").isNotNull().alias("hl")))
     orphan_d = demo_ids.join(keys, demo_ids.d == keys.k, "left_anti").select(
@@ -516,8 +516,9 @@ def frequent_product_pairs(w: SalesWarehouse, min_orders: int = MIN_PAIR_ORDERS)
     once, since the support count and both sides of the self-join read
     them.  A pair can only reach the threshold if both products do, so
     baskets are pruned to products in at least ``min_orders`` orders before
-    the self-join on the order (the a-priori rule); adaptive execution
-    splits an order that holds a large share of all lines.
+    the self-join on the order (the a-priori rule).  The self-join is a
+    lookup join: broadcast within the row limit, otherwise salted so that
+    an order holding a large share of all lines is paired by many tasks.
     """
     ensure_checkpoint_dir(w.sales.sparkSession)
     baskets = (w.sales.filter(F.col("product_key").isNotNull())
@@ -529,7 +530,11 @@ def frequent_product_pairs(w: SalesWarehouse, min_orders: int = MIN_PAIR_ORDERS)
     kept = lookup_join(baskets, frequent, [("product_key", "__fp")], "inner").drop("__fp")
     a = kept.select(F.col("order_number").alias("oa"), F.col("product_key").alias("product_key_a"))
     b = kept.select(F.col("order_number").alias("ob"), F.col("product_key").alias("product_key_b"))
-    pairs = (a.join(b, (F.col("oa") == F.col("ob")) & (F.col("product_key_a") < F.col("product_key_b")))
+    # The self-join goes through the lookup join: broadcast within the row
+    # limit, otherwise orders found hot in a sample are salted so one order's
+    # pairs are formed by many tasks.
+    pairs = (lookup_join(a, b, [("oa", "ob")], "inner",
+                         condition=F.col("product_key_a") < F.col("product_key_b"))
              .groupBy("product_key_a", "product_key_b")
              .agg(F.count(F.lit(1)).alias("order_count"))
              .filter(F.col("order_count") >= min_orders))

@@ -43,3 +43,16 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     df = getattr(jobs, name)(spark, source)
     expected = normalized(duck_over(source).execute(_sql(name)).fetchall())
     assert normalized(df.collect()) == expected
+
+
+@pytest.mark.parametrize("name", ["frequent_product_pairs", "customer_source_coverage",
+                                  "sales_by_product_version", "top_products_by_revenue"])
+def test_shuffled_lookups_match_reference_sql(spark, data_dir, name):
+    # With broadcasting switched off every lookup takes the salted shuffle path.
+    source = os.path.join(data_dir, "sf0.001")
+    spark.conf.set("starloom.lookup.broadcastMaxRows", "0")
+    try:
+        rows = getattr(jobs, name)(spark, source).collect()
+    finally:
+        spark.conf.unset("starloom.lookup.broadcastMaxRows")
+    assert normalized(rows) == normalized(duck_over(source).execute(_sql(name)).fetchall())
