@@ -109,3 +109,30 @@ def test_whole_years(spark):
     values = [dt.date(2005, 1, 1), dt.date(2005, 1, 2), dt.date(1960, 12, 31), dt.date(2000, 2, 29), None]
     got = _apply(spark, values, lambda c: whole_years_between(c, AS_OF), "v date")
     assert got == [20, 19, 64, 24, None]
+
+
+def _reference_repair(a, q, p):
+    """The repair rules in plain Python; both read the raw values."""
+    expected = None if q is None or p is None else q * abs(p)
+    amount_bad = a is None or a <= 0 or (expected is not None and a != expected)
+    amount = expected if amount_bad else a
+    if p is None or p <= 0:
+        if a is None or q is None or q == 0:
+            price = None
+        else:
+            price = int(a / q) if a * q >= 0 else -int(abs(a) / abs(q))
+    else:
+        price = p
+    return amount, price
+
+
+def test_repairs_match_plain_rules_on_random_triples(spark):
+    import random
+
+    rnd = random.Random(5)
+    pick = lambda lo, hi: None if rnd.random() < 0.1 else rnd.randint(lo, hi)
+    triples = [(pick(-50, 500), pick(-2, 9), pick(-60, 60)) for _ in range(3000)]
+    df = spark.createDataFrame([(i, *t) for i, t in enumerate(triples)], "i int, a int, q int, p int")
+    got = {r.i: (r.a2, r.p2) for r in df.select(
+        "i", repair_amount("a", "q", "p").alias("a2"), repair_price("a", "q", "p").alias("p2")).collect()}
+    assert got == {i: _reference_repair(*t) for i, t in enumerate(triples)}
