@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from starloom.operators import (
     check_date_order, check_date_range, check_int_date, check_measures, check_non_negative,

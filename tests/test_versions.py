@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from starloom.plans.gold import dim_customers, dim_products, fact_sales
 from starloom.plans.silver import (
