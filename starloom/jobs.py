@@ -9,10 +9,13 @@ the same snapshot.  Each job returns a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.plans import checks, feeds_audit, reports
 from starloom.plans.model import open_warehouse
+from starloom.schemas import SALES
 from starloom.session import new_work_dir
+from starloom.sources.raw import table_path
 
 
 def _w(spark: SparkSession, source_dir: str):
@@ -167,3 +170,11 @@ def varchar_length_violations(spark: SparkSession, source_dir: str) -> DataFrame
 def raw_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows a source feed sent more than once, identical in every column, per table."""
     return feeds_audit.raw_duplicate_rows(_w(spark, source_dir).bronze)
+
+
+def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders reaching the sales feed after later-numbered orders, with their delay."""
+    feed = spark.read.parquet(table_path(source_dir, SALES)).select(
+        "sls_ord_num", F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
+    return reports.late_arriving_orders(feed)

@@ -9,7 +9,7 @@ from starloom.operators.quality import (
     check_non_negative, check_primary_key, check_references, check_whitespace, distinct_values,
     duplicate_keys, implausible_int_date, sort_rows,
 )
-from starloom.operators.ranking import count_strictly_before, top_k_with_ties
+from starloom.operators.ranking import count_strictly_before, running_max_before, top_k_with_ties
 from starloom.operators.validity import (
     close_validity, current_versions, largest_group, valid_on, with_neighbours,
 )
@@ -19,7 +19,7 @@ __all__ = [
     "ordinal_positions", "surrogate_keys", "broken_measures", "check_date_order",
     "check_date_range", "check_int_date", "check_measures", "check_non_negative",
     "check_primary_key", "check_references", "check_whitespace", "distinct_values",
-    "duplicate_keys", "implausible_int_date", "sort_rows", "count_strictly_before",
+    "duplicate_keys", "implausible_int_date", "sort_rows", "count_strictly_before", "running_max_before",
     "top_k_with_ties", "close_validity", "current_versions", "largest_group", "valid_on",
     "with_neighbours",
 ]

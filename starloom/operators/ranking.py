@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
 from starloom.operators.keys import ordinal_positions
+from starloom.session import new_work_dir
 
 
 def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str,
@@ -71,3 +72,35 @@ def count_strictly_before(df: DataFrame, value: str, name: str, descending: bool
               .withColumnRenamed(value, "__sl_v"))
     out = lookup_join(df, firsts, [(value, "__sl_v")], "left")
     return out.drop("__sl_v"), total
+
+
+def running_max_before(df: DataFrame, order: list[str], value: str, name: str,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the largest ``value`` over all rows strictly before this
+    row in ``order`` (which must be unique per row); NULL for the first row.
+
+    A running aggregate over the whole table, computed without a single
+    task: rows are range-partitioned on ``order`` and written once to the
+    shared folder, each partition's maximum (one small row per partition)
+    is carried forward to the partitions after it, and a window within each
+    range partition -- balanced by sampling, whatever the values -- adds the
+    running maximum of the rows before it in that partition.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    path = new_work_dir(spark, "running")
+    df.repartitionByRange(n, *cols).withColumn("__sl_part", F.spark_partition_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    maxima = {r[0]: r[1] for r in stored.groupBy("__sl_part").agg(F.max(value)).collect()}
+    value_type = stored.schema[value].dataType
+    carried, running = [], None
+    for part in range((max(maxima) + 1) if maxima else 1):
+        carried.append(running)
+        m = maxima.get(part)
+        if m is not None:
+            running = m if running is None else max(running, m)
+    earlier = F.element_at(F.array(*[F.lit(v).cast(value_type) for v in carried]), F.col("__sl_part") + 1)
+    within = F.max(value).over(Window.partitionBy("__sl_part").orderBy(*cols)
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    return stored.withColumn(name, F.greatest(earlier, within)).drop("__sl_part")

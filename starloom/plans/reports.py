@@ -21,7 +21,8 @@ from starloom.functions import (
     split_composite_key, truncate_to_date, whole_years_between,
 )
 from starloom.operators import (
-    count_strictly_before, lookup_join, top_k_with_ties, valid_on, with_neighbours,
+    count_strictly_before, lookup_join, running_max_before, top_k_with_ties, valid_on,
+    with_neighbours,
 )
 from starloom.plans.gold import GOLD_CTES_SQL
 from starloom.plans.model import SalesWarehouse
@@ -968,3 +969,35 @@ SELECT category, revenue, cost_of_goods, revenue - cost_of_goods AS gross_margin
 FROM (SELECT p.category, CAST(sum(f.sales_amount) AS BIGINT) AS revenue,
              CAST(sum(CAST(f.quantity AS BIGINT) * p.cost) AS BIGINT) AS cost_of_goods
       FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key GROUP BY 1)"""
+
+
+def late_arriving_orders(feed: DataFrame) -> DataFrame:
+    """Orders whose lines reach the sales feed after a line of a later-numbered order.
+
+    ``feed`` holds ``sls_ord_num`` and the line's place in the feed as
+    ``_file`` and ``_row`` (its file and row within the file).  Order numbers
+    are ``SO`` followed by digits; other values are not compared.  One row
+    per order with late lines: its lines in the feed, how many of them came
+    after a higher-numbered order, and the highest order number seen before
+    its latest late line.  Backdated orders and resent copies both show up.
+    """
+    numbered = feed.select("sls_ord_num", "_file", "_row",
+                           F.regexp_extract("sls_ord_num", r"^SO([0-9]+)$", 1)
+                           .try_cast("long").alias("__n"))
+    scanned = running_max_before(numbered, ["_file", "_row"], "__n", "__before")
+    late = F.col("__before") > F.col("__n")
+    return (scanned.groupBy(F.col("sls_ord_num").alias("order_number"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_if(late).alias("late_lines"),
+                 F.max(F.when(late, F.col("__before"))).alias("highest_earlier_order_number"))
+            .filter(F.col("late_lines") > 0))
+
+
+LATE_ARRIVING_ORDERS_SQL = """
+WITH f AS (SELECT sls_ord_num, row_number() OVER () AS pos,
+                  TRY_CAST(regexp_extract(sls_ord_num, '^SO([0-9]+)$', 1) AS BIGINT) AS n
+           FROM crm_sales_details),
+m AS (SELECT *, max(n) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM f)
+SELECT sls_ord_num AS order_number, count(*) AS lines, count(*) FILTER (WHERE before > n) AS late_lines,
+       max(before) FILTER (WHERE before > n) AS highest_earlier_order_number
+FROM m GROUP BY 1 HAVING count(*) FILTER (WHERE before > n) > 0"""

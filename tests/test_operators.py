@@ -146,3 +146,18 @@ def test_small_lookups_are_broadcast_and_large_ones_shuffled(spark, skewed):
     plan = lambda d: d.select("*")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan(small)
     assert "BroadcastHashJoin" not in plan(large) and "__sl_salt" in plan(large)
+
+
+def test_running_max_before_matches_a_plain_scan(spark):
+    from starloom.operators import running_max_before
+
+    rnd = random.Random(9)
+    rows = [(f, r, None if rnd.random() < 0.05 else rnd.randint(0, 1000)) for f in ("a", "b") for r in range(1500)]
+    df = spark.createDataFrame(rows, "f string, r bigint, v int")
+    got = {(r.f, r.r): r.m for r in running_max_before(df, ["f", "r"], "v", "m").collect()}
+    expected, best = {}, None
+    for f, r, v in rows:
+        expected[(f, r)] = best
+        if v is not None:
+            best = v if best is None else max(best, v)
+    assert got == expected
