@@ -46,18 +46,21 @@ def ordinal_positions(df: DataFrame, order, name: str, start: int = 0,
     arbitrary but fixed order.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = _as_order(order) + [F.col(_TIE).asc()]
     path = new_work_dir(spark, "numbered")
-    (df.withColumn(_TIE, F.monotonically_increasing_id())
-     .repartitionByRange(n, *ordered)
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # range partitions to its advisory size; merging keeps the order.
+    ranged = (tagged.repartitionByRange(num_partitions, *ordered) if num_partitions
+              else tagged.repartitionByRange(*ordered))
+    (ranged
      .sortWithinPartitions(*ordered)
      .withColumn(_PART, F.spark_partition_id())
      .withColumn(_POS, F.monotonically_increasing_id())
      .write.parquet(path))
-    ranged = spark.read.parquet(path)
+    stored = spark.read.parquet(path)
     # One row per partition: a bounded result, safe to bring to the driver.
-    counts = {r[0]: r[1] for r in ranged.groupBy(_PART).count().collect()}
+    counts = {r[0]: r[1] for r in stored.groupBy(_PART).count().collect()}
     size = (max(counts) + 1) if counts else 1
     offsets, running = [], start
     for part in range(size):
@@ -65,7 +68,7 @@ def ordinal_positions(df: DataFrame, order, name: str, start: int = 0,
         running += counts.get(part, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
     local = F.col(_POS) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    numbered = (ranged.withColumn(name, (offset + local).cast("long"))
+    numbered = (stored.withColumn(name, (offset + local).cast("long"))
                 .drop(_TIE, _PART, _POS))
     return Numbered(numbered, running - start)
 

@@ -87,10 +87,10 @@ def running_max_before(df: DataFrame, order: list[str], value: str, name: str,
     running maximum of the rows before it in that partition.
     """
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c).asc_nulls_first() for c in order]
     path = new_work_dir(spark, "running")
-    df.repartitionByRange(n, *cols).withColumn("__sl_part", F.spark_partition_id()).write.parquet(path)
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    ranged.withColumn("__sl_part", F.spark_partition_id()).write.parquet(path)
     stored = spark.read.parquet(path)
     maxima = {r[0]: r[1] for r in stored.groupBy("__sl_part").agg(F.max(value)).collect()}
     value_type = stored.schema[value].dataType
