@@ -24,7 +24,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
               .join(labels.where("label IS NOT NULL").select("doc_id", "label"), "doc_id")
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
               .select("doc_id", "label"))
-    ids = picked.toPandas().drop_duplicates("doc_id")  # per_label rows a label at most
-    texts = documents.where(F.col("doc_id").isin(ids["doc_id"].tolist())).select("doc_id", "text").toPandas()
+    ids = picked.toArrow().to_pandas().drop_duplicates("doc_id")  # per_label rows a label at most
+    texts = documents.where(F.col("doc_id").isin(ids["doc_id"].tolist())).select("doc_id", "text").toArrow().to_pandas()
     return (texts.drop_duplicates("doc_id").merge(ids, on="doc_id").dropna()
             .sort_values("doc_id")[["text", "label"]].reset_index(drop=True))
