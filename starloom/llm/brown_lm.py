@@ -239,7 +239,10 @@ def train_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel,
     member = np.zeros((n, class_of.max() + 1))
     member[np.arange(n), class_of] = 1
     between = member.T @ pairs @ member
-    share = (between.sum(axis=0) + 1) / (between.sum() + len(between))
+    # Rare words and ends may always follow, even if no training text has them.
+    share = between.sum(axis=0)
+    share[class_of[[table.rare, table.end]]] += 1
+    share = np.maximum(share / share.sum(), 1e-300)
     transitions = np.log10((between + SMOOTHING * share) / (between.sum(axis=1, keepdims=True) + SMOOTHING))
     sizes = np.bincount(class_of[table.symbols[:-1]], found, len(between))
     within = np.append(np.log10(found / sizes[class_of[table.symbols[:-1]]]), 0.0)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import connected_components
+from starloom.llm.components import block_pairs, connected_components, spanning_links
 from starloom.session import ensure_checkpoint_dir
 
 MISS_CHANCE = 1e-5
@@ -65,38 +65,15 @@ def _compare(threshold: float):
         length = np.sqrt((x * x).sum(axis=1))
         linked = x @ x.T / np.outer(length, length) >= threshold
         np.fill_diagonal(linked, False)
-        if half.any():
+        if rows["first"][0] != rows["second"][0]:
             linked &= half[:, None] != half[None, :]
-        root = np.minimum(np.where(linked, ids[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max), ids)
-        # Every link's two ends see the smallest id next to them; ends that see different ones need the link itself.
-        at = {v: i for i, v in enumerate(ids.tolist())}
-        parent = list(range(len(ids)))
-
-        def top(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
-        path = []
-        for i, r in enumerate(root.tolist()):
-            a, b = top(i), top(at[r])
-            if a != b:
-                parent[a] = b
-                path.append((int(ids[i]), r))
-        tops = np.array([top(i) for i in range(len(ids))])
-        for i, j in np.argwhere(linked & (tops[:, None] != tops[None, :])).tolist():
-            a, b = top(i), top(j)
-            if a != b:
-                parent[a] = b
-                path.append((int(ids[i]), int(ids[j])))
+        path = spanning_links(ids, linked)
         for earlier in range(table):
             linked &= names[:, None, earlier] != names[None, :, earlier]
         counts = linked @ copies
         found = np.flatnonzero(counts)
-        return pa.table({
-            "src": pa.array([*ids[found].tolist(), *(a for a, _ in path)], pa.int64()),
-            "dst": pa.array([None] * len(found) + [b for _, b in path], pa.int64()),
-            "links": pa.array([*counts[found].tolist(), *[0] * len(path)], pa.int64())})
+        own = pa.table({"src": ids[found], "dst": pa.nulls(len(found), pa.int64()), "links": counts[found]})
+        return pa.concat_tables([own, path.append_column("links", pa.array(np.zeros(len(path), np.int64)))])
 
     return links
 
@@ -132,11 +109,8 @@ def near_duplicates(df: DataFrame, threshold: float = 0.98, vector_id: str = "ve
              .groupBy(key).count().where(F.col("count") > BLOCK_ROWS)
              .select(*key, F.ceil(F.col("count") / (BLOCK_ROWS / 2)).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    # A block meets itself and every other block of its bucket.
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(other, block).alias("first"), F.greatest(other, block).alias("second"), (other < block).cast("int").alias("half")))
     blocks = (in_tables.join(large, key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("pair", F.explode(others)).select("*", "pair.*").drop("pair", "blocks"))
+              .withColumn("pair", F.explode(block_pairs(block, F.col("blocks")))).select("*", "pair.*").drop("pair", "blocks"))
     found = (blocks.groupBy(*key, "first", "second", F.size("vector").alias("size"))
              .applyInArrow(_compare(threshold), "src long, dst long, links long").checkpoint())
     parts = connected_components(found.where("dst IS NOT NULL").select("src", "dst"))
