@@ -15,6 +15,7 @@ for running without spark-submit.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--feeds", required=True)
     refresh.add_argument("--warehouse", required=True)
     refresh.add_argument("--prefix", default="starloom")
+    refresh.add_argument("--as-of", type=dt.datetime.fromisoformat, default=None,
+                         help="load time (ISO format) stamped on every row; default: now")
     run = sub.add_parser("run", help="write one job's result as Parquet")
     run.add_argument("job", choices=job_names())
     run.add_argument("--source", required=True)
@@ -51,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         from starloom.sources.layers import LayerStore
 
         store = LayerStore(spark, args.warehouse, prefix=args.prefix)
-        audit, _ = refresh_warehouse(spark, args.feeds, store)
+        audit, _ = refresh_warehouse(spark, args.feeds, store, args.as_of or dt.datetime.now())
         audit_rows(audit, ["layer", "table", "rows", "rejected", "status", "seconds"]).show(50, False)
         return 0
     getattr(jobs, args.job)(spark, args.source).write.mode("overwrite").parquet(args.out)

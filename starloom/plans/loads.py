@@ -81,17 +81,19 @@ def _load_bronze(spark, feed_dir, store, audit, quarantine_dir) -> list[AuditEnt
                 parsed = parse_feed(spark, feed_path(feed_dir, table), schema)
                 counts = Observation(f"feed_{table}_{uuid.uuid4().hex[:8]}")
                 observed = parsed.observe(counts, F.count_if(F.col(CORRUPT).isNotNull()).alias("rejected"))
-                rows = store.replace("bronze", table, accepted_rows(observed, schema))
+                loaded = store.write_version("bronze", table, accepted_rows(observed, schema))
                 rejected = int(counts.get["rejected"])
                 # Lines are numbered only when there is something to quarantine;
                 # a clean feed gets an empty quarantine folder.
                 lines = (rejected_lines(parsed, table) if rejected
                          else spark.createDataFrame([], REJECT_SCHEMA))
                 lines.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
+                # Readers get the new rows only once the rejected lines are safe.
+                store.publish([loaded])
             except Exception as error:
                 _failed(audit, "bronze", table, timer, error)
                 raise
-        entries.append(audit.record(AuditEntry("bronze", table, rows, rejected, "ok", timer.seconds)))
+        entries.append(audit.record(AuditEntry("bronze", table, loaded.rows, rejected, "ok", timer.seconds)))
     return entries
 
 
@@ -134,8 +136,9 @@ def publish_gold(spark: SparkSession, store: LayerStore, audit: AuditLog) -> lis
     """Build and publish the star schema from one silver snapshot.
 
     Each dimension is numbered once and written; the fact is then built on
-    the written dimension tables, so its keys always come from the
-    published rows.  The three tables are also exposed as temporary views
+    the written dimensions, so its keys always come from their rows.  All
+    three become visible together, after the fact is written: a failure on
+    the way leaves the previous three in place.  The three tables are also exposed as temporary views
     named ``dim_customers``, ``dim_products`` and ``fact_sales``.
     """
     try:
@@ -153,21 +156,22 @@ def _publish_gold(store, audit) -> list[AuditEntry]:
         "dim_products": lambda: dim_products(silver["silver_products"],
                                              silver["silver_categories"]).df,
     }
-    entries, counts = [], {}
+    entries, versions = [], {}
     for name in GOLD_TABLES:
         with Timer() as timer:
             try:
                 if name == "fact_sales":
-                    dims = {d: Numbered(store.read("gold", d), counts[d]) for d in steps}
+                    dims = {d: Numbered(store.spark.read.parquet(versions[d].path), versions[d].rows) for d in steps}
                     frame = fact_sales(silver["silver_sales"], dims["dim_products"],
                                        dims["dim_customers"])
                 else:
                     frame = steps[name]()
-                counts[name] = store.replace("gold", name, frame)
+                versions[name] = store.write_version("gold", name, frame)
             except Exception as error:
                 _failed(audit, "gold", name, timer, error)
                 raise
-        entries.append(audit.record(AuditEntry("gold", name, counts[name], None, "ok", timer.seconds)))
+        entries.append(audit.record(AuditEntry("gold", name, versions[name].rows, None, "ok", timer.seconds)))
+    store.publish(list(versions.values()))
     for name in GOLD_TABLES:
         publish_view(store.read("gold", name), name)
     return entries

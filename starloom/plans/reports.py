@@ -148,7 +148,7 @@ def category_share_of_sales(w: SalesWarehouse) -> DataFrame:
     per_cat = lines.groupBy("category").agg(_bigint_sum("sales_amount").alias("total_sales"))
     grand = F.sum("total_sales").over(Window.partitionBy())
     return per_cat.select("category", "total_sales",
-                          (F.lit(100.0) * F.col("total_sales") / grand).alias("share_pct"))
+                          F.try_divide(F.lit(100.0) * F.col("total_sales"), grand).alias("share_pct"))
 
 
 def sales_by_country(w: SalesWarehouse) -> DataFrame:
@@ -907,7 +907,7 @@ def sales_repair_summary(w: SalesWarehouse) -> DataFrame:
                                 for name, _ in kinds]))
     return counts.select("total", stack.alias("s")).select(
         "s.repair", F.col("s.lines").cast("long").alias("lines"),
-        (F.lit(100.0) * F.col("s.lines") / F.col("total")).alias("share_pct"))
+        F.try_divide(F.lit(100.0) * F.col("s.lines"), F.col("total")).alias("share_pct"))
 
 
 def customer_gender_conflicts(w: SalesWarehouse) -> DataFrame:
@@ -937,7 +937,7 @@ def gross_margin_by_category(w: SalesWarehouse) -> DataFrame:
         F.sum(cogs).cast("long").alias("cost_of_goods"))
     margin = F.col("revenue") - F.col("cost_of_goods")
     return per_cat.select("category", "revenue", "cost_of_goods", margin.alias("gross_margin"),
-                          (F.lit(100.0) * margin / F.col("revenue")).alias("margin_pct"))
+                          F.try_divide(F.lit(100.0) * margin, F.col("revenue")).alias("margin_pct"))
 
 
 def _repair_sql() -> str:

@@ -14,7 +14,7 @@ import pytest
 from starloom import jobs
 from starloom.plans import checks, feeds_audit, gold, reports, silver
 
-from conftest import duck_over, normalized
+from warehouse_sql import duck_over, normalized
 
 MODULES = (silver, gold, checks, reports, feeds_audit)
 JOBS = sorted(n for n, f in vars(jobs).items()
