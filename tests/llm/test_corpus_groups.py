@@ -50,6 +50,7 @@ def plain_copies(texts, size, percent):
 def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few, size, percent):
     monkeypatch.setattr(jaccard_join, "FEW_TEXTS", few)
     monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", 7)
+    monkeypatch.setattr(jaccard_join, "GROUP_BLOCK_TEXTS", 7)
     draw = random.Random(few + size)
     words = [f"w{i}" for i in range(400)]
     passage = draw.choices(words, k=40)
