@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 #: Longest piece, and longest stretch of a word that is segmented at once, in bytes.
 PIECE_BYTES, STRETCH_BYTES = 8, 32
 #: Labelled documents of each language that the piece probabilities are fitted on.
-DOCUMENTS_PER_LANGUAGE = 250
+DOCUMENTS_PER_LANGUAGE = 150
 _STEPS, _PRIOR_COUNT = 3, 0.05
 _CACHE_BITS = 20
 
@@ -54,7 +54,7 @@ def _stretches(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _chunks(indexes: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(indexes, 1 + len(indexes) // 10_000)
+    return np.array_split(indexes, 1 + len(indexes) // 4_000)
 
 
 def _piece_ids(keys: np.ndarray, data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:

@@ -25,7 +25,7 @@ from starloom.llm.samples import fold, labelled_sample
 from starloom.llm.words import Words, hash_words, mix, text_parts
 
 #: Labelled documents of each label that the word vectors and the network are fitted on.
-DOCUMENTS_PER_LABEL = 1500
+DOCUMENTS_PER_LABEL = 600
 #: Occurrences in the sample that a word needs for a vector of its own.
 LEAST_COUNT = 5
 SIZE, MARKS, HIDDEN, EPOCHS = 32, 6, 24, 300
@@ -75,7 +75,7 @@ def _learn_vectors(tokens: np.ndarray, row: np.ndarray, least: int) -> tuple[np.
     left, right = back[:-1][together], back[1:][together]
     for here, there in ((left, right), (right, left)):
         order = np.argsort(here, kind="stable")
-        for part in np.array_split(order, 1 + len(order) // 500_000):
+        for part in np.array_split(order, 1 + len(order) // 100_000):
             if len(part):
                 at = np.flatnonzero(np.r_[True, np.diff(here[part]) != 0])
                 sums[here[part][at]] += np.add.reduceat(index[there[part]], at)
