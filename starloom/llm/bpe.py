@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 #: How the byte-level vocabularies cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Runs between spaces whose ids a Python worker remembers.
-REMEMBERED_RUNS = 800_000
+#: Runs between spaces whose ids a Python worker remembers; frequent ones soon come up.
+REMEMBERED_RUNS = 400_000
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -53,9 +53,9 @@ class _RunIds(dict):
     def __missing__(self, run: str) -> bytes:
         if not run or run[-1].isspace():
             raise _OddSpacing
-        if len(self) >= REMEMBERED_RUNS:
-            self.clear()
-        found = self[run] = self.encode(" " + run)
+        found = self.encode(" " + run)
+        if len(self) < REMEMBERED_RUNS:
+            self[run] = found
         return found
 
 
