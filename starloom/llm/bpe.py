@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Runs between spaces whose ids a Python worker remembers; frequent ones soon come up.
 REMEMBERED_RUNS = 400_000
+#: Texts whose results a Python worker hands over together.
+SLICE_ROWS = 500
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -154,20 +156,40 @@ def read_vocabulary(path: str | None = None, name: str = "byte_bpe_50k.json") ->
         return file.read()
 
 
-def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def _parts(texts: pa.Array) -> Iterator[pa.Array]:
+    """A batch in slices of few rows, so that only their results are held at once."""
+    return (texts.slice(i, SLICE_ROWS) for i in range(0, len(texts), SLICE_ROWS))
+
+
+def encode_texts(df: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add ``ids``: the whole text's token ids, packed as little-endian unsigned 32-bit integers.
 
-    A null or empty text has no ids (an empty value, not null).  Columns keep
-    their values, except one already named ``ids``, which is replaced.
+    ``decoded``, if given, names another column for the text that these ids
+    decode to, made in the same pass.  A null or empty text has no ids (an
+    empty value, not null).  Columns keep their values, except those already
+    named like the added ones, which are replaced.
     """
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(shared.value)
         for texts in batches:
-            yield pa.array((bpe.encode(t.as_py() or "") for t in texts), pa.binary())
+            for part in _parts(texts):
+                yield pa.array((bpe.encode(t.as_py() or "") for t in part), pa.binary())
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = codec(shared.value)
+        for packed in encode(batches):
+            texts = pa.array((bpe.decode(x.as_py()) for x in packed), pa.string())
+            yield pa.StructArray.from_arrays([packed, texts], ["ids", "decoded"])
 
-    return df.withColumn(ids, F.arrow_udf(encode, "binary")(df[text]))
+    if decoded is None:
+        return df.withColumn(ids, F.arrow_udf(encode, "binary")(df[text]))
+    both = F.arrow_udf(round_trip, "struct<ids binary, decoded string>")(df[text])
+    kept = [df[c] for c in df.columns if c not in (ids, decoded)]
+    return df.select(*kept, both.alias("__both")).select(
+        "*", F.col("__both.ids").alias(ids), F.col("__both.decoded").alias(decoded)).drop("__both")
 
 
 def decode_ids(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -177,7 +199,8 @@ def decode_ids(df: DataFrame, vocabulary: str, ids: str = "token_ids", text: str
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = codec(shared.value)
         for packed in batches:
-            yield pa.array((bpe.decode(x.as_py() or b"") for x in packed), pa.string())
+            for part in _parts(packed):
+                yield pa.array((bpe.decode(x.as_py() or b"") for x in part), pa.string())
 
     return df.withColumn(text, F.arrow_udf(decode, "string")(df[ids]))
 
@@ -186,7 +209,7 @@ def document_token_digests(spark, source_dir: str) -> DataFrame:
     """Per document: token count and digests of its ids and of the text decoded from them."""
     vocabulary = read_vocabulary()
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(documents, vocabulary).drop("text")
-    return decode_ids(encoded, vocabulary).select(
+    encoded = encode_texts(documents, vocabulary, decoded="decoded")
+    return encoded.select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))

@@ -62,6 +62,16 @@ def test_bpe_columns_round_trip(spark, vocabulary):
     assert bpe.encode_texts(df.limit(0), vocabulary).count() == 0
 
 
+def test_bpe_round_trip_in_one_pass_over_many_rows(spark, vocabulary):
+    texts = [(i, None if i % 7 == 0 else f"row {i}  caf\u00e9 " * (i % 5), "old") for i in range(1300)]
+    df = spark.createDataFrame(texts, "doc_id int, text string, decoded string").coalesce(1)
+    both = bpe.encode_texts(df, vocabulary, decoded="decoded")
+    assert both.columns == ["doc_id", "text", "token_ids", "decoded"]
+    alone = {r.doc_id: r.token_ids for r in bpe.encode_texts(df, vocabulary).collect()}
+    for row in both.collect():
+        assert row.decoded == (row.text or "") and row.token_ids == alone[row.doc_id]
+
+
 def test_url_rules_follow_the_longest(spark):
     rules = [url_filter.UrlRule(*r) for r in (("com/", "allow"), ("example.com/en/", "block"),
                                               ("www.example.com/en/", "allow"), ("shop.org/*/print", "block"))]
