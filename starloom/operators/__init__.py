@@ -11,7 +11,7 @@ from starloom.operators.quality import (
 )
 from starloom.operators.ranking import count_strictly_before, running_max_before, top_k_with_ties
 from starloom.operators.validity import (
-    close_validity, current_versions, largest_group, valid_on, with_neighbours,
+    close_validity, current_versions, valid_on, with_neighbours,
 )
 
 __all__ = [
@@ -20,6 +20,6 @@ __all__ = [
     "check_date_range", "check_int_date", "check_measures", "check_non_negative",
     "check_primary_key", "check_references", "check_whitespace", "distinct_values",
     "duplicate_keys", "implausible_int_date", "sort_rows", "count_strictly_before", "running_max_before",
-    "top_k_with_ties", "close_validity", "current_versions", "largest_group", "valid_on",
+    "top_k_with_ties", "close_validity", "current_versions", "valid_on",
     "with_neighbours",
 ]

@@ -40,15 +40,15 @@ def ordinal_positions(df: DataFrame, order, name: str, start: int = 0,
     """Number all rows ``start .. start+N-1`` in ``order``, without gaps.
 
     ``order`` holds column names (ascending, NULLs first) or sort
-    expressions.  Rows equal on every order column are told apart by a
-    unique tag, so even a key shared by a third of all rows splits over
-    several range partitions.  Equal rows receive their numbers in an
-    arbitrary but fixed order.
+    expressions.  Rows equal on every order column are told apart by a hash
+    of all their columns, so a key shared by a third of all rows still splits
+    over several range partitions.  The hash follows from the row alone: a
+    task that runs again after a lost executor deals its rows out as before.
     """
     spark = df.sparkSession
     ordered = _as_order(order) + [F.col(_TIE).asc()]
     path = new_work_dir(spark, "numbered")
-    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    tagged = df.withColumn(_TIE, F.xxhash64(*[df[c] for c in df.columns]))
     # Without an explicit count, adaptive execution may merge neighbouring
     # range partitions to its advisory size; merging keeps the order.
     ranged = (tagged.repartitionByRange(num_partitions, *ordered) if num_partitions

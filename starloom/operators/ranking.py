@@ -6,18 +6,17 @@ scalable forms are used instead:
 * top-k with ties: each partition keeps its own best k distinct values
   (Spark's take-ordered), at most k values survive, and rows are matched
   against that bounded list with a broadcast join;
-* full ranks: rows are numbered in value order by the distributed
-  numbering of :mod:`starloom.operators.keys`, and each value's smallest
-  number is the count of rows strictly before it.
+* full ranks: the counts per distinct value are range-partitioned by value,
+  added up within each partition, and each partition's total is carried
+  over to the partitions after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
-from starloom.operators.keys import ordinal_positions
 from starloom.session import new_work_dir
 
 
@@ -41,66 +40,55 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, rank_name: str,
             .drop("__sl_v"))
 
 
-def count_strictly_before(df: DataFrame, value: str, name: str, descending: bool = False,
-                          max_window_rows: int = 1_000_000) -> tuple[DataFrame, int]:
+def count_strictly_before(df: DataFrame, value: str, name: str,
+                          descending: bool = False) -> tuple[DataFrame, int]:
     """Add ``name`` = number of rows whose ``value`` sorts strictly before this row's.
 
     Ascending order counts smaller values; ``descending`` counts larger ones.
     Returns the DataFrame and the number of ranked (non-NULL) rows; rows
     with a NULL value are not ranked and get NULL.
-
-    The counts come from the histogram of values (one row per distinct
-    value, built with partial aggregation).  When it has at most
-    ``max_window_rows`` values, a running sum over it -- a bounded table --
-    gives each value its count and a broadcast join hands it back.  Beyond
-    that, rows are numbered in value order by the distributed numbering and
-    each value's smallest number is its count.
     """
-    ranked = df.filter(F.col(value).isNotNull())
-    hist = ranked.groupBy(value).agg(F.count(F.lit(1)).alias("__sl_n"))
-    stats = hist.agg(F.count(F.lit(1)).alias("d"), F.sum("__sl_n").alias("n")).first()
-    distinct, total = int(stats["d"]), int(stats["n"] or 0)
-    order = F.col(value).desc() if descending else F.col(value).asc()
-    if distinct <= max_window_rows:
-        running = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        firsts = hist.select(F.col(value).alias("__sl_v"),
-                             F.coalesce(F.sum("__sl_n").over(running), F.lit(0)).cast("long").alias(name))
-        out = lookup_join(df, firsts, [(value, "__sl_v")], "left", small_rows=distinct)
-        return out.drop("__sl_v"), total
-    numbered = ordinal_positions(ranked, [order], "__sl_ord")
-    firsts = (numbered.df.groupBy(value).agg(F.min("__sl_ord").alias(name))
-              .withColumnRenamed(value, "__sl_v"))
-    out = lookup_join(df, firsts, [(value, "__sl_v")], "left")
-    return out.drop("__sl_v"), total
+    hist = (df.filter(F.col(value).isNotNull())
+            .groupBy(F.col(value).alias("__sl_v")).agg(F.count(F.lit(1)).alias("__sl_n")))
+    order = F.col("__sl_v").desc() if descending else F.col("__sl_v").asc()
+    stored, earlier, within, total = _running(hist, [order], "__sl_n", F.sum, lambda a, b: a + b)
+    before = F.coalesce(earlier, F.lit(0)) + F.coalesce(within, F.lit(0))
+    firsts = stored.select("__sl_v", before.cast("long").alias(name))
+    return lookup_join(df, firsts, [(value, "__sl_v")], "left").drop("__sl_v"), int(total or 0)
 
 
 def running_max_before(df: DataFrame, order: list[str], value: str, name: str,
                        num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = the largest ``value`` over all rows strictly before this
-    row in ``order`` (which must be unique per row); NULL for the first row.
-
-    A running aggregate over the whole table, computed without a single
-    task: rows are range-partitioned on ``order`` and written once to the
-    shared folder, each partition's maximum (one small row per partition)
-    is carried forward to the partitions after it, and a window within each
-    range partition -- balanced by sampling, whatever the values -- adds the
-    running maximum of the rows before it in that partition.
+    row in ``order`` (which must be unique per row); NULL for the first row."""
+    cols = [F.col(c).asc_nulls_first() for c in order]
+    stored, earlier, within, _ = _running(df, cols, value, F.max, max, num_partitions)
+    return stored.withColumn(name, F.greatest(earlier, within)).drop("__sl_part")
+
+
+def _running(df: DataFrame, order: list[Column], value: str, aggregate, combine, num_partitions: int | None = None):
+    """A running aggregate over the whole table, computed without a single task.
+
+    Rows are range-partitioned on ``order`` -- balanced by sampling, whatever
+    the values -- and written once to the shared folder.  Returns the stored
+    rows, the aggregate of all partitions before a row's own, that of the
+    rows before it within its partition, and the aggregate of all rows.
     """
     spark = df.sparkSession
-    cols = [F.col(c).asc_nulls_first() for c in order]
     path = new_work_dir(spark, "running")
-    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged.withColumn("__sl_part", F.spark_partition_id()).write.parquet(path)
     stored = spark.read.parquet(path)
-    maxima = {r[0]: r[1] for r in stored.groupBy("__sl_part").agg(F.max(value)).collect()}
-    value_type = stored.schema[value].dataType
+    # One value per partition.
+    totals = {r[0]: r[1] for r in stored.groupBy("__sl_part").agg(aggregate(value)).collect()}
     carried, running = [], None
-    for part in range((max(maxima) + 1) if maxima else 1):
+    for part in range((max(totals) + 1) if totals else 1):
         carried.append(running)
-        m = maxima.get(part)
-        if m is not None:
-            running = m if running is None else max(running, m)
+        own = totals.get(part)
+        if own is not None:
+            running = own if running is None else combine(running, own)
+    value_type = stored.schema[value].dataType
     earlier = F.element_at(F.array(*[F.lit(v).cast(value_type) for v in carried]), F.col("__sl_part") + 1)
-    within = F.max(value).over(Window.partitionBy("__sl_part").orderBy(*cols)
-                               .rowsBetween(Window.unboundedPreceding, -1))
-    return stored.withColumn(name, F.greatest(earlier, within)).drop("__sl_part")
+    within = aggregate(value).over(Window.partitionBy("__sl_part").orderBy(*order)
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    return stored, earlier, within, running

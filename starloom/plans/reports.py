@@ -47,7 +47,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def _dim(w: SalesWarehouse, which: str, cols: list[str]) -> tuple[DataFrame, int]:
-    numbered = w.gold.dim_customers if which == "customers" else w.gold.dim_products
+    numbered = w.dim_customers if which == "customers" else w.dim_products
     key = "customer_key" if which == "customers" else "product_key"
     return numbered.df.select(F.col(key).alias(f"__d_{key}"), *cols), numbered.rows
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.schemas import BRONZE, FEED_TABLES
 
@@ -24,3 +25,11 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def read_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """All six raw feeds, keyed by table name."""
     return {name: read_feed(spark, source_dir, name) for name in FEED_TABLES}
+
+
+def feeds_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Number of the feeds' files and a digest of their names, sizes and times, without reading them."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([table_path(source_dir, name) for name in FEED_TABLES]))
+    digest = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(digest)).first())

@@ -88,7 +88,7 @@ def test_latest_per_key_keeps_one_row_per_key(spark, skewed):
 def test_salted_lookup_join_equals_plain_join(spark, skewed, how):
     lookup = spark.createDataFrame([(i, f"name{i}") for i in range(0, 150)] + [(0, "dup")], "lk bigint, name string")
     plain = skewed.join(lookup, skewed.k == lookup.lk, how)
-    salted = lookup_join(skewed, lookup, [("k", "lk")], how, broadcast_max_rows=0, hot_fraction=0.05)
+    salted = lookup_join(skewed, lookup, [("k", "lk")], how, broadcast_max_bytes=0, hot_fraction=0.05)
     cols = ["k", "v", "s", "lk", "name"]
     canon = lambda df: sorted(tuple(r) for r in df.select(*cols).fillna(-1, ["k", "v", "lk"]).fillna("~").collect())
     assert canon(salted) == canon(plain)
@@ -97,7 +97,7 @@ def test_salted_lookup_join_equals_plain_join(spark, skewed, how):
 def test_salted_lookup_join_spreads_null_keys(spark):
     big = spark.createDataFrame([(None, i) for i in range(500)] + [(1, 1)], "k bigint, x int")
     small = spark.createDataFrame([(1, "one")], "lk bigint, name string")
-    out = lookup_join(big, small, [("k", "lk")], "left", broadcast_max_rows=0)
+    out = lookup_join(big, small, [("k", "lk")], "left", broadcast_max_bytes=0)
     assert out.count() == 501 and out.filter(F.col("name").isNotNull()).count() == 1
 
 
@@ -122,14 +122,13 @@ def test_csv_ingest_pairs_rows_and_rejects(spark, tmp_path):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_count_strictly_before_by_numbering(spark, skewed, descending):
+def test_count_strictly_before_leaves_nulls_unranked(spark, skewed, descending):
     data = skewed.withColumn("id", F.monotonically_increasing_id())
-    small, n1 = count_strictly_before(data, "v", "before", descending=descending)
-    large, n2 = count_strictly_before(data, "v", "before", descending=descending, max_window_rows=0)
-    canon = lambda d: sorted(((r.id, r.before) for r in d.collect()), key=lambda t: (t[0], t[1] is None, t[1] or 0))
-    assert n1 == n2 == data.filter(F.col("v").isNotNull()).count()
-    assert canon(small) == canon(large)
-    assert all(r.before is None for r in small.filter(F.col("v").isNull()).collect())
+    out, n = count_strictly_before(data, "v", "before", descending=descending)
+    values = [r.v for r in data.collect() if r.v is not None]
+    assert n == len(values)
+    for r in out.collect():
+        assert r.before == (None if r.v is None else sum(v > r.v if descending else v < r.v for v in values))
 
 
 def test_hot_keys_finds_the_dominant_key(spark, skewed):
@@ -142,7 +141,7 @@ def test_hot_keys_finds_the_dominant_key(spark, skewed):
 def test_small_lookups_are_broadcast_and_large_ones_shuffled(spark, skewed):
     lookup = spark.createDataFrame([(i, f"n{i}") for i in range(50)], "lk bigint, name string")
     small = lookup_join(skewed, lookup, [("k", "lk")], "left")
-    large = lookup_join(skewed, lookup, [("k", "lk")], "left", broadcast_max_rows=10)
+    large = lookup_join(skewed, lookup, [("k", "lk")], "left", broadcast_max_bytes=10)
     plan = lambda d: d.select("*")._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan(small)
     assert "BroadcastHashJoin" not in plan(large) and "__sl_salt" in plan(large)

@@ -50,9 +50,9 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
 def test_shuffled_lookups_match_reference_sql(spark, data_dir, name):
     # With broadcasting switched off every lookup takes the salted shuffle path.
     source = os.path.join(data_dir, "sf0.001")
-    spark.conf.set("starloom.lookup.broadcastMaxRows", "0")
+    spark.conf.set("starloom.lookup.broadcastMaxBytes", "0")
     try:
         rows = getattr(jobs, name)(spark, source).collect()
     finally:
-        spark.conf.unset("starloom.lookup.broadcastMaxRows")
+        spark.conf.unset("starloom.lookup.broadcastMaxBytes")
     assert normalized(rows) == normalized(duck_over(source).execute(_sql(name)).fetchall())

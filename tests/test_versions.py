@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starloom.plans.gold import dim_customers, dim_products, fact_sales
 from starloom.plans.silver import (
@@ -11,6 +13,7 @@ from starloom.plans.silver import (
     silver_sales,
 )
 from starloom.schemas import BRONZE, CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starloom.sources.raw import read_feeds
 
 AS_OF = dt.datetime(2025, 1, 1)
 D = dt.datetime
@@ -110,22 +113,29 @@ def test_fact_keeps_unmatched_and_multiplies(spark):
     assert sorted((r.product_key is None, r.customer_key is None) for r in by_order["SO3"]) == [(False, True), (True, True)]
 
 
-def test_neighbours_by_position_equal_window(spark):
+def test_neighbours_of_a_split_group_equal_a_window(spark):
     from starloom.operators import with_neighbours
 
     # A third of the rows share one key; starts repeat and some are NULL.
     rows = [(0 if i % 3 == 0 else i % 17, None if i % 11 == 0 else i % 40, i) for i in range(600)]
     df = spark.createDataFrame(rows, "k bigint, s int, id bigint")
-    take = {"nxt": ("s", 1), "prev_id": ("id", -1)}
-    by_window = with_neighbours(df, ["k"], ["s", "id"], take)
-    by_position = with_neighbours(df, ["k"], ["s", "id"], take, max_group_rows=0)
-    canon = lambda d: sorted((tuple(r) for r in d.select("k", "s", "id", "nxt", "prev_id").collect()),
-                             key=lambda r: tuple((v is None, v or 0) for v in r))
-    assert canon(by_position) == canon(by_window)
-
-
-def test_version_end_dates_by_position(spark):
-    from starloom.operators import close_validity
-
-    got = close_validity(_products(spark), ["prd_key"], "prd_start_dt", ["prd_id"], "end", max_group_rows=0)
-    assert {r.prd_id: r.end for r in got.collect()} == {i: e for i, _, _, e in VERSION_CASES}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = with_neighbours(df, ["k"], ["s", "id"], {"nxt": ("s", 1), "prev_id": ("id", -1)}).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    w = Window.partitionBy("k").orderBy(F.col("s").asc_nulls_first(), "id")
+    expected = df.withColumn("nxt", F.lead("s").over(w)).withColumn("prev_id", F.lag("id").over(w)).collect()
+    assert {r.id: tuple(r) for r in found} == {r.id: tuple(r) for r in expected}
+    assert len(found) == 600
+
+
+def test_dimension_reports_leave_the_sales_feed_alone(spark, sf001):
+    from starloom.plans import reports
+    from starloom.plans.model import SalesWarehouse
+
+    bronze = {name: df for name, df in read_feeds(spark, sf001).items() if name != "crm_sales_details"}
+    w = SalesWarehouse(bronze)
+    for report in (reports.customers_by_country, reports.customers_by_gender, reports.products_by_category,
+                   reports.product_cost_segments):
+        assert report(w).count() > 0
