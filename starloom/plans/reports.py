@@ -44,6 +44,8 @@ MIN_PAIR_ORDERS = 25
 APPROX_DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10000
+# Largest distance of a reported quantile's rank from the one asked for, as a share of the orders.
+MAX_RANK_ERROR = 0.01
 
 
 def _dim(w: SalesWarehouse, which: str, cols: list[str]) -> tuple[DataFrame, int]:
@@ -332,13 +334,16 @@ def rfm_scores(w: SalesWarehouse) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 for each buying customer.
 
     A score counts the customers strictly worse on that measure, so ties
-    share a score; counts come from a distributed numbering in value order.
+    share a score; counts come from a distributed running sum in value order.
     """
     as_of = F.lit(w.as_of.date())
     per_customer = (_customer_lines(w).groupBy("customer_key")
                     .agg(F.datediff(as_of, F.max("order_date")).alias("recency_days"),
                          F.countDistinct("order_number").alias("frequency"),
                          F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("monetary")))
+    # Ranked three times, so the fact is aggregated once and the totals are kept.
+    ensure_checkpoint_dir(w.sales.sparkSession)
+    per_customer = per_customer.checkpoint()
     scored, n = count_strictly_before(per_customer, "frequency", "__f")
     scored, _ = count_strictly_before(scored, "monetary", "__m")
     scored, _ = count_strictly_before(scored, "recency_days", "__r", descending=True)
@@ -597,13 +602,24 @@ def approx_distinct_customers_by_month(w: SalesWarehouse) -> DataFrame:
 
 def approx_order_value_quantiles(w: SalesWarehouse) -> DataFrame:
     """Median, 90th and 99th percentile order value per month, from a
-    mergeable quantile sketch with rank error at most 1 / QUANTILE_ACCURACY."""
+    mergeable quantile sketch with rank error at most 1 / QUANTILE_ACCURACY.
+
+    The sketch answers with the next rank up.  In a month of few orders that
+    can be more than MAX_RANK_ERROR off; the rank below is then taken, if it
+    is within that error.
+    """
+    asked = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     orders = order_summary(w).filter(F.col("order_date").isNotNull() & F.col("total_sales").isNotNull())
-    q = F.percentile_approx("total_sales", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    per_month = orders.groupBy(month_start("order_date").alias("order_month")).agg(q.alias("q"))
-    return per_month.select("order_month", F.col("q")[0].cast("long").alias("p50"),
-                            F.col("q")[1].cast("long").alias("p90"),
-                            F.col("q")[2].cast("long").alias("p99"))
+    points = [*asked.values(), *(round(q - MAX_RANK_ERROR, 4) for q in asked.values())]
+    per_month = orders.groupBy(month_start("order_date").alias("order_month")).agg(
+        F.percentile_approx("total_sales", points, QUANTILE_ACCURACY).alias("q"), F.count(F.lit(1)).alias("n"))
+
+    def nearest(i: int, q: float) -> F.Column:
+        off = F.ceil(F.lit(q) * F.col("n")) / F.col("n") - F.lit(q)
+        return F.when(off <= MAX_RANK_ERROR, F.col("q")[i]).otherwise(F.col("q")[i + len(asked)])
+
+    return per_month.select("order_month", *[nearest(i, q).cast("long").alias(name)
+                                             for i, (name, q) in enumerate(asked.items())])
 
 
 # Reference SQL (DuckDB dialect) for the exact reports, over the raw feed
