@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import checks, feeds_audit, reports
+from starloom.plans import checks, feeds_audit, masterdata, outlook, reports
 from starloom.plans.model import open_warehouse
 from starloom.schemas import SALES
 from starloom.session import new_work_dir
@@ -158,6 +158,16 @@ approx_order_value_quantiles = _check(reports.approx_order_value_quantiles)
 sales_repair_summary = _check(reports.sales_repair_summary)
 customer_gender_conflicts = _check(reports.customer_gender_conflicts)
 gross_margin_by_category = _check(reports.gross_margin_by_category)
+category_sales_forecast = _check(outlook.category_sales_forecast)
+product_recommendations = _check(outlook.product_recommendations)
+
+
+# -- Master data --------------------------------------------------------------
+
+customer_master_index = _check(masterdata.customer_master_index)
+orphan_product_repair = _check(masterdata.orphan_product_repair)
+product_price_drift = _check(masterdata.product_price_drift)
+gold_data_catalog = _check(masterdata.gold_data_catalog)
 
 
 # -- Raw feed checks ----------------------------------------------------------
