@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.components import block_pairs, connected_components, spanning_links
+from starloom.llm.components import block_pairs, spanning_links
+from starloom.operators.components import connected_components
 from starloom.session import ensure_checkpoint_dir
 
 MISS_CHANCE = 1e-5
