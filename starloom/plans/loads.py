@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from starloom.plans.silver import SILVER_BUILDERS
 from starloom.operators import Numbered
 from starloom.schemas import BRONZE, FEED_TABLES, SILVER_SOURCE
 from starloom.session import LOAD_DATE
-from starloom.sources.audit import AuditEntry, AuditLog, Timer, describe_error
-from starloom.sources.csv_feed import CORRUPT, accepted_rows, parse_feed, rejected_lines
+from starloom.sources.audit import AUDIT_SCHEMA, AuditEntry, AuditLog, Timer, describe_error
+from starloom.sources.csv_feed import CORRUPT, accepted_rows, count_blank_lines, parse_feed, rejected_lines
 from starloom.sources.layers import LayerStore, publish_view
 
 # Where each feed's CSV file lives under the feed folder.
@@ -54,7 +55,7 @@ def _failed(audit: AuditLog, layer: str, table: str, timer: Timer, error: Except
 
 def feed_rejects(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
     """The lines of one feed that the bronze load rejects: (feed, line_number, line)."""
-    return rejected_lines(parse_feed(spark, feed_path(feed_dir, table), BRONZE[table]), table)
+    return rejected_lines(spark, feed_path(feed_dir, table), BRONZE[table], table)
 
 
 def load_bronze(spark: SparkSession, feed_dir: str, store: LayerStore, audit: AuditLog,
@@ -66,10 +67,8 @@ def load_bronze(spark: SparkSession, feed_dir: str, store: LayerStore, audit: Au
     observed while the table is written, so each feed is parsed once for
     the load (and once more only when it has rejects to number).
     """
-    try:
+    with audit.layer("bronze"):
         return _load_bronze(spark, feed_dir, store, audit, quarantine_dir)
-    finally:
-        audit.flush()
 
 
 def _load_bronze(spark, feed_dir, store, audit, quarantine_dir) -> list[AuditEntry]:
@@ -82,10 +81,10 @@ def _load_bronze(spark, feed_dir, store, audit, quarantine_dir) -> list[AuditEnt
                 counts = Observation(f"feed_{table}_{uuid.uuid4().hex[:8]}")
                 observed = parsed.observe(counts, F.count_if(F.col(CORRUPT).isNotNull()).alias("rejected"))
                 loaded = store.write_version("bronze", table, accepted_rows(observed, schema))
-                rejected = int(counts.get["rejected"])
+                rejected = int(counts.get["rejected"]) + count_blank_lines(spark, feed_path(feed_dir, table))
                 # Lines are numbered only when there is something to quarantine;
                 # a clean feed gets an empty quarantine folder.
-                lines = (rejected_lines(parsed, table) if rejected
+                lines = (feed_rejects(spark, feed_dir, table) if rejected
                          else spark.createDataFrame([], REJECT_SCHEMA))
                 lines.write.mode("overwrite").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
                 # Readers get the new rows only once the rejected lines are safe.
@@ -112,10 +111,8 @@ def load_silver(spark: SparkSession, store: LayerStore, audit: AuditLog,
     table is recorded and raised; it keeps its previous contents, as do the
     tables not yet reached.
     """
-    try:
+    with audit.layer("silver"):
         return _load_silver(store, audit, as_of, bronze)
-    finally:
-        audit.flush()
 
 
 def _load_silver(store, audit, as_of, bronze) -> list[AuditEntry]:
@@ -141,10 +138,8 @@ def publish_gold(spark: SparkSession, store: LayerStore, audit: AuditLog) -> lis
     the way leaves the previous three in place.  The three tables are also exposed as temporary views
     named ``dim_customers``, ``dim_products`` and ``fact_sales``.
     """
-    try:
+    with audit.layer("gold"):
         return _publish_gold(store, audit)
-    finally:
-        audit.flush()
 
 
 def _publish_gold(store, audit) -> list[AuditEntry]:
@@ -207,6 +202,24 @@ def refresh_warehouse(spark: SparkSession, feed_dir: str, store: LayerStore,
     return audit, summaries
 
 
+def stored_tables(store: LayerStore) -> DataFrame:
+    """What a session finds in the warehouse: each layer table with its rows, the load time stamped on
+    them (silver only) and the total seconds of its layer's last successful load."""
+    tables = ([("bronze", t) for t in FEED_TABLES] + [("silver", t) for t in SILVER_BUILDERS]
+              + [("gold", t) for t in GOLD_TABLES])
+
+    def summary(layer: str, table: str) -> DataFrame:
+        stamp = F.max("dwh_create_date") if layer == "silver" else F.lit(None)
+        return store.read(layer, table).agg(
+            F.lit(layer).alias("layer"), F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows"),
+            stamp.cast("timestamp_ntz").alias("load_time"))
+
+    seconds = (store.spark.read.schema(AUDIT_SCHEMA).parquet(f"{store.root}/audit")
+               .where("table IS NULL AND status = 'ok'")
+               .groupBy("layer").agg(F.max_by("seconds", "as_of").alias("layer_seconds")))
+    return reduce(DataFrame.union, [summary(*t) for t in tables]).join(seconds, "layer", "left")
+
+
 def audit_rows(audit: AuditLog, columns: list[str]) -> DataFrame:
     """The run's audit entries with the requested columns."""
     return audit.frame().select(*columns)
