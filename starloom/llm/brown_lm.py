@@ -3,9 +3,11 @@
 The probability of a word after another is that of its class after the
 other's class, times that of the word within its class.  The most frequent
 words are moved between classes, one at a time, to wherever the classes then
-predict each other best (exchange clustering).  Less frequent words belong to
-a class for each power of two of their count, the rarest and all unknown
-words to a last one, where discounted counts leave unknown words a share.
+predict each other best (exchange clustering).  Every other repeated word
+joins the class that best predicts, and is best predicted by, the classes of
+its neighbours in all training texts.  Until then it counts as a neighbour by
+the power of two of its count.  The rarest and all unknown words are a last
+class, where discounted counts leave unknown words a share.
 
 Counts cover every token of the training texts.  Words that aren't rare make
 a table of limited size that every task holds; rare words meet their counts
@@ -78,7 +80,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class WordTable:
-    """Words that aren't rare, with counts, and every word's symbol.
+    """Words that aren't rare, with counts, and every word's symbol for clustering.
 
     Symbols are the clustered words, then the bands of less frequent ones,
     then the rare words and the end of a text.
@@ -114,24 +116,113 @@ class WordTable:
 _PAIRS = "pair long, count long"
 
 
-def _count_pairs(table):
-    """How often each symbol follows each other one."""
+def _count_pairs(shared):
+    """How often each group of words follows each other one.
+
+    Shared are the table, the group of each word in it and of all others, the
+    group of a text's end, and the number of groups.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: WordTable = table.value
-        n = words.end + 1
+        words, groups, end, n = shared.value
         sums = np.zeros(n * n, np.int64)
         for batch in batches:
             texts = batch.column(0)
             for a, b in text_parts(texts):
                 distinct, back = np.unique(_tokens(texts[a:b])[0], return_inverse=True)
-                symbols = words.symbols[words.places(distinct)][back].astype(np.int64)
-                sums += np.bincount(np.concatenate([[words.end], symbols[:-1]]) * n + symbols, minlength=n * n)
+                of = groups[words.places(distinct)][back].astype(np.int64)
+                sums += np.bincount(np.concatenate([[end], of[:-1]]) * n + of, minlength=n * n)
         found = np.flatnonzero(sums)
         yield _batch(_PAIRS, found, sums[found])
 
     return read
 
 
+def _pair_counts(texts: DataFrame, table: WordTable, groups: np.ndarray, end: int, n: int) -> np.ndarray:
+    shared = texts.sparkSession.sparkContext.broadcast((table, groups, end, n))
+    seen = (texts.mapInArrow(_count_pairs(shared), _PAIRS)
+            .groupBy("pair").agg(F.sum("count").alias("count")).toArrow())  # n * n rows at most
+    pairs = np.zeros(n * n)
+    pairs[seen["pair"].to_numpy()] = seen["count"].to_numpy()
+    return pairs.reshape(n, n)
+
+
+_NEIGHBOURS = "place long, neighbour long, count long"
+
+
+def _count_neighbours(shared):
+    """How often each class comes before a word of the table that isn't clustered, and after it.
+
+    Classes after a word are numbered behind those before it.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, class_of = shared.value
+        n = int(class_of.max()) + 1
+        held: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            held.clear()
+            return _batch(_NEIGHBOURS, keys // (2 * n), keys % (2 * n), counts)
+
+        for batch in batches:
+            texts = batch.column(0)
+            for a, b in text_parts(texts):
+                distinct, back = np.unique(_tokens(texts[a:b])[0], return_inverse=True)
+                places = words.places(distinct)
+                symbols, place = words.symbols[places][back], places[back]
+                classes = class_of[symbols]
+                # The end of a text is never among them, so each has a token after it.
+                at = np.flatnonzero((symbols >= len(words.clustered)) & (symbols < words.rare))
+                before = np.where(at > 0, classes[at - 1], class_of[words.end])
+                held += [place[at] * (2 * n) + before, place[at] * (2 * n) + n + classes[at + 1]]
+                if sum(map(len, held)) >= _BUFFER_WORDS:
+                    yield counted()
+        if held:
+            yield counted()
+
+    return read
+
+
+_CHOICES = "place long, class long"
+
+
+def _choose_classes(weights: np.ndarray):
+    """The class with the highest sum of weights over each word's neighbours; rows of a word are together."""
+    def chosen(rows: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.diff(rows[0], prepend=-1))
+        sums = np.add.reduceat(weights[rows[1]] * rows[2][:, None], first) if len(first) else weights[:0]
+        return _batch(_CHOICES, rows[0][first], sums.argmax(axis=1))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                rows = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+                last = int(np.argmax(rows[0] == rows[0, -1]))  # its rows may go on
+                held = rows[:, last:]
+                yield chosen(rows[:, :last])
+        yield chosen(held)
+
+    return read
+
+
+def _class_by_neighbours(texts: DataFrame, table: WordTable, class_of: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The class of each word in the table, and of all others."""
+    classes = class_of[table.symbols]
+    if len(table.words) <= len(table.clustered) + 1:
+        return classes
+    between = _by_class(pairs, class_of)
+    follows = _transitions(between, class_of[[table.rare, table.end]])
+    sizes = np.log10(np.maximum(between.sum(axis=0), 1))
+    weights = np.concatenate([follows - sizes, follows.T])[:, :class_of[:len(table.clustered)].max() + 1]
+    shared = texts.sparkSession.sparkContext.broadcast((table, class_of))
+    found = (texts.mapInArrow(_count_neighbours(shared), _NEIGHBOURS).repartition("place")
+             .groupBy("place", "neighbour").agg(F.sum("count").alias("count")).sortWithinPartitions("place", "neighbour")
+             .mapInArrow(_choose_classes(weights), _CHOICES).toArrow())  # a row for each word of the table at most
+    classes[found["place"].to_numpy()] = found["class"].to_numpy()
+    return classes
+
+
 def _x_log_x(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1e-12))
 
@@ -185,12 +276,27 @@ def exchange_clusters(pairs: np.ndarray, movable: int, classes: int, sweeps: int
     return of
 
 
+def _by_class(pairs: np.ndarray, class_of: np.ndarray) -> np.ndarray:
+    member = np.zeros((len(pairs), class_of.max() + 1))
+    member[np.arange(len(pairs)), class_of] = 1
+    return member.T @ pairs @ member
+
+
+def _transitions(between: np.ndarray, always: np.ndarray) -> np.ndarray:
+    """Log10 of each class's share after each other one; those of ``always`` may follow even if they never did."""
+    share = between.sum(axis=0)
+    share[always] += 1
+    share = np.maximum(share / share.sum(), 1e-300)
+    return np.log10((between + SMOOTHING * share) / (between.sum(axis=1, keepdims=True) + SMOOTHING))
+
+
 @dataclass
 class ClassModel:
-    """Class of each symbol, log10 of class transitions and of words within classes, and totals."""
+    """Class of each symbol and of each word in the table, log10 of class transitions and of words within classes, and totals."""
 
     table: WordTable
     class_of: np.ndarray
+    classes: np.ndarray
     transitions: np.ndarray
     within: np.ndarray
     tokens: int
@@ -229,25 +335,15 @@ def train_class_model(texts: DataFrame, text: str = "text") -> tuple[ClassModel,
     words, found = words[order], found[order]
     ranked = np.lexsort((words, -found))
     table = WordTable(words, found, ranked[words[ranked] != _END][:CLUSTERED_WORDS])
-    n = table.end + 1
-    seen = (texts.mapInArrow(_count_pairs(spark.sparkContext.broadcast(table)), _PAIRS)
-            .groupBy("pair").agg(F.sum("count").alias("count")).toArrow())  # n * n rows at most
-    pairs = np.zeros(n * n)
-    pairs[seen["pair"].to_numpy()] = seen["count"].to_numpy()
-    pairs = pairs.reshape(n, n)
+    pairs = _pair_counts(texts, table, table.symbols, table.end, table.end + 1)
     class_of = exchange_clusters(pairs, len(table.clustered), CLASSES)
-    member = np.zeros((n, class_of.max() + 1))
-    member[np.arange(n), class_of] = 1
-    between = member.T @ pairs @ member
-    # Rare words and ends may always follow, even if no training text has them.
-    share = between.sum(axis=0)
-    share[class_of[[table.rare, table.end]]] += 1
-    share = np.maximum(share / share.sum(), 1e-300)
-    transitions = np.log10((between + SMOOTHING * share) / (between.sum(axis=1, keepdims=True) + SMOOTHING))
-    sizes = np.bincount(class_of[table.symbols[:-1]], found, len(between))
-    within = np.append(np.log10(found / sizes[class_of[table.symbols[:-1]]]), 0.0)
+    classes, n = _class_by_neighbours(texts, table, class_of, pairs), int(class_of.max()) + 1
+    between = _pair_counts(texts, table, classes, class_of[table.end], n)
+    transitions = _transitions(between, class_of[[table.rare, table.end]])
+    sizes = np.bincount(classes[:-1], found, n)
+    within = np.append(np.log10(found / sizes[classes[:-1]]), 0.0)
     tokens, distinct = sum(b.tokens for b in bands), sum(b.words for b in bands)
-    model = ClassModel(table, class_of, transitions, within, tokens, distinct,
+    model = ClassModel(table, class_of, classes, transitions, within, tokens, distinct,
                        int(tokens - found.sum()), distinct - len(words))
     return model, counts.where((F.col("count") < least) & (F.col("word") != int(_END)))
 
@@ -267,7 +363,7 @@ def _score(shared):
                 hashes, row = _tokens(texts[a:b])
                 distinct, back = np.unique(hashes, return_inverse=True)
                 place = model.table.places(distinct)[back]
-                classes = model.class_of[model.table.symbols[place]]
+                classes = model.classes[place]
                 steps = model.transitions[np.concatenate([[end], classes[:-1]]), classes] + model.within[place]
                 known = place < len(model.table.words)
                 part, n = ids[a:b], b - a

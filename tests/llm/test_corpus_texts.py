@@ -186,6 +186,17 @@ def test_class_model_beats_unigrams_on_held_out_documents(spark, sf01):
     assert total[0] > total[1]
 
 
+def test_less_frequent_words_are_classed_by_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(brown_lm, "CLUSTERED_WORDS", 4)
+    monkeypatch.setattr(brown_lm, "CLASSES", 2)
+    train = ["my cat", "my dog", "our cat", "our dog"] * 9 + ["my bird", "our bird", "their cat", "their dog"]
+    model, rare = brown_lm.train_class_model(frame(spark, train))
+    texts = ["my bird", "my their", "their bird", "bird their"]
+    score = {texts[r.doc_id]: r.score for r in brown_lm.score_texts(frame(spark, texts), model, rare).collect()}
+    # Both words occur twice; only their neighbours tell them apart.
+    assert score["my bird"] > score["my their"] + 1 and score["their bird"] > score["bird their"] + 1
+
+
 def test_exchange_finds_classes():
     # Symbols 0-2 are always followed by 3-5, which are followed by 0-2.
     pairs = np.zeros((7, 7))
