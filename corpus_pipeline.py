@@ -35,7 +35,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that share an id stay or go together.
+    Rows that share an id stay or go together; rows without one stay.
     """
     groups = similar_documents(docs.select("doc_id", "text"))
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()

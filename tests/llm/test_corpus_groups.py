@@ -69,6 +69,16 @@ def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few, size, percent):
     assert jaccard_join.similar_documents(df.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_id_link_with_nothing(spark):
+    words = [f"w{i}" for i in range(60)]
+    copies = [" ".join([*words[:-1], f"end{i}"]) for i in range(8)]
+    df = spark.createDataFrame([(i if i < 3 else None, text) for i, text in enumerate(copies)], "doc_id long, text string")
+    found = [tuple(r) for r in jaccard_join.similar_documents(df, size=3, percent=80).collect()]
+    assert sorted(found, key=str) == sorted([(0, 58, 0), (1, 58, 0), (2, 58, 0), *[(None, 58, None)] * 5], key=str)
+    kept = corpus_pipeline.keep_one_of_copies(spark, df, "").collect()
+    assert sorted(r.text for r in kept) == sorted([copies[0], *copies[3:]])
+
+
 @pytest.mark.parametrize("block", [1500, 8])
 def test_near_vectors_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
