@@ -1,13 +1,13 @@
 """Document quality by random-indexing word vectors and a two-layer network.
 
 Every word has a sparse random index vector.  A word's own vector adds up the
-index vectors of the words around it in the labelled sample, so words that
-keep similar company get similar vectors; a document is the mean over its
-words.  Each word also counts as its outer form (capitals, digits, end marks,
-whether it repeats the word before), which has vectors of the same kind and
-speaks for words that the sample lacks.  A network with one hidden layer
-reads the two means, and a temperature fitted on rows that it hasn't seen
-makes its scores probabilities.
+index vectors of the words next to it in all documents, labelled or not, so
+words that keep similar company get similar vectors; a document is the mean
+over its words.  Each word also counts as its outer form (capitals, digits,
+end marks, whether it repeats the word before), which has vectors of the same
+kind and speaks for words that are too rare for their own.  A network with one
+hidden layer reads the two means of labelled documents, and a temperature
+fitted on rows that it hasn't seen makes its scores probabilities.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from starloom.llm.samples import fold, labelled_sample
 from starloom.llm.words import Words, hash_words, mix, text_parts
 
-#: Labelled documents of each label that the word vectors and the network are fitted on.
+#: Labelled documents of each label that the network and its temperature are fitted on.
 DOCUMENTS_PER_LABEL = 600
-#: Occurrences in the sample that a word needs for a vector of its own.
+#: Occurrences in all documents that a word needs for a vector of its own.
 LEAST_COUNT = 5
 SIZE, MARKS, HIDDEN, EPOCHS = 32, 6, 24, 300
 
+_BUFFER_WORDS = 3_000_000
+_SLICE = 100_000  # vectors worked on at a time
+
 _UPPER, _DIGIT, _MARK = (np.zeros(256, np.int32) for _ in range(3))
 _UPPER[65:91] = _DIGIT[48:58] = 1
 _MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = 1
@@ -66,24 +69,113 @@ def index_vectors(words: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def _learn_vectors(tokens: np.ndarray, row: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and context vectors of the tokens that occur often enough."""
+def _context_sums(tokens: np.ndarray, row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct tokens, how often each occurs, and the sum of the index vectors next to it, some tokens at a time."""
     keys, back, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    index = index_vectors(keys)
-    sums = np.zeros_like(index)
+    index = np.zeros((len(keys), SIZE), np.int8)
+    for start in range(0, len(keys), _SLICE):
+        index[start:start + _SLICE] = index_vectors(keys[start:start + _SLICE])
     together = row[1:] == row[:-1]
     left, right = back[:-1][together], back[1:][together]
+    sides = []
     for here, there in ((left, right), (right, left)):
         order = np.argsort(here, kind="stable")
-        for part in np.array_split(order, 1 + len(order) // 100_000):
-            if len(part):
-                at = np.flatnonzero(np.r_[True, np.diff(here[part]) != 0])
-                sums[here[part][at]] += np.add.reduceat(index[there[part]], at)
-    # Its own index vector keeps apart words that share their company.
-    sums = index + sums / np.maximum(counts, 1)[:, None]
-    sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    often = counts >= least
-    return keys[often], np.vstack([sums[often], np.zeros((1, SIZE), np.float32)])
+        sides.append((here[order], there[order]))
+    for start in range(0, len(keys), _SLICE):
+        stop = min(start + _SLICE, len(keys))
+        sums = np.zeros((stop - start, SIZE), np.int32)
+        for here, there in sides:
+            begin, end = np.searchsorted(here, [start, stop])
+            for i in range(begin, end, _SLICE):
+                part = here[i:min(i + _SLICE, end)]
+                at = np.flatnonzero(np.r_[True, np.diff(part) != 0])
+                sums[part[at] - start] += np.add.reduceat(index[there[i:i + len(part)]], at, dtype=np.int32)
+        yield keys[start:stop], counts[start:stop], sums
+
+
+def _pack(rows: np.ndarray) -> pa.Array:
+    """Each row's bytes."""
+    width = rows.shape[1] * rows.itemsize
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(width)
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(rows.tobytes())])
+
+
+_SUMS = "form int, word long, count long, near binary"
+
+
+def _sums(form: np.ndarray, word: np.ndarray, count: np.ndarray, near: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(form.astype(np.int32)), pa.array(word.view(np.int64)),
+                                       pa.array(count.astype(np.int64)), near], ["form", "word", "count", "near"])
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The context sums of words (form 0) and of outer forms (form 1), for some texts at a time."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    rows = 0
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        words, forms, row = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        for form, tokens in enumerate((words, forms)):
+            for keys, counts, sums in _context_sums(tokens, row):
+                small = np.abs(sums).max(axis=1, initial=0) < 128  # most are, and take a quarter of the bytes
+                for part, kind in ((small, np.int8), (~small, np.int32)):
+                    yield _sums(np.full(part.sum(), form), keys[part], counts[part], _pack(sums[part].astype(kind)))
+
+    for batch in batches:
+        for a, b in text_parts(batch.column(0)):
+            words = hash_words(batch.column(0)[a:b])
+            held.append((words.hashes, _forms(words), words.rows + rows))
+            rows += b - a
+            if sum(len(x[0]) for x in held) >= _BUFFER_WORDS:
+                yield from summed()
+    if held:
+        yield from summed()
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors of words that occur often enough, from their sums in order of form and word."""
+    def vectors(form: np.ndarray, word: np.ndarray, count: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
+        often = (count >= LEAST_COUNT) | (form == 1)
+        form, word, count, near = form[often], word[often], count[often], near[often]
+        # Its own index vector keeps apart words that share their company.
+        own = index_vectors(word.view(np.uint64)) + near / count[:, None]
+        own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
+        return _sums(form, word, count, _pack(own.astype(np.float16)))
+
+    held = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, SIZE), np.int64)]
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        packed = batch.column(3).to_pylist()
+        small = np.array([len(x) == SIZE for x in packed])
+        near = np.zeros((len(packed), SIZE), np.int64)
+        for part, kind in ((small, np.int8), (~small, np.int32)):
+            near[part] = np.frombuffer(b"".join([packed[i] for i in np.flatnonzero(part)]), kind).reshape(-1, SIZE)
+        form, word, count, near = (np.concatenate(x) for x in zip(
+            held, [*(c.to_numpy().astype(np.int64) for c in batch.columns[:3]), near]))
+        first = np.flatnonzero(np.r_[True, (np.diff(form) != 0) | (word[1:] != word[:-1])])
+        added = [form[first], word[first], np.add.reduceat(count, first), np.add.reduceat(near, first)]
+        held = [x[-1:] for x in added]  # the last word may go on
+        yield vectors(*(x[:-1] for x in added))
+    yield vectors(*held)
+
+
+def learn_vectors(texts: DataFrame, text: str = "text") -> list[tuple[np.ndarray, np.ndarray]]:
+    """Keys and context vectors of all words that occur often enough in these texts, and of all outer forms.
+
+    Behind the last vector is one of zeros, for words without any.
+    """
+    found = (texts.select(text).mapInArrow(_gather, _SUMS).repartition("form", "word").sortWithinPartitions("form", "word")
+             .mapInArrow(_add_up, _SUMS).select("form", "word", "near").toArrow())
+    form, words = found["form"].to_numpy(), found["word"].to_numpy().astype(np.int64).view(np.uint64)
+    near = np.frombuffer(b"".join(found["near"].to_pylist()), np.float16).reshape(-1, SIZE)
+    out = []
+    for kind in (0, 1):
+        at = np.flatnonzero(form == kind)
+        at = at[np.argsort(words[at])]
+        out.append((words[at], np.vstack([near[at], np.zeros((1, SIZE), np.float16)])))
+    return out
 
 
 @dataclass
@@ -106,7 +198,7 @@ class QualityModel:
             if len(filled) and len(keys):
                 at = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
                 at[keys[at] != tokens] = len(keys)
-                sums = np.add.reduceat(vectors[at], words.first[filled])
+                sums = np.add.reduceat(vectors[at].astype(np.float32), words.first[filled])
                 out[filled, i * SIZE:(i + 1) * SIZE] = sums / n[filled, None]
         return out
 
@@ -136,11 +228,9 @@ def _train(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return weights[0], weights[1], weights[2], float(weights[3])
 
 
-def fit_quality(sample: pd.DataFrame) -> QualityModel:
-    """Fit on texts with labels 0 and 1; without rows, every text scores 0.5."""
+def fit_quality(sample: pd.DataFrame, vectors: list[tuple[np.ndarray, np.ndarray]]) -> QualityModel:
+    """Fit the network on texts with labels 0 and 1; without rows, every text scores 0.5."""
     texts, y = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(float)
-    words = hash_words(texts)
-    vectors = [_learn_vectors(words.hashes, words.rows, LEAST_COUNT), _learn_vectors(_forms(words), words.rows, 1)]
     nothing = np.zeros((2 * SIZE, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0
     model = QualityModel(vectors, np.zeros(2 * SIZE), np.ones(2 * SIZE), nothing, 1.0)
     if not len(y):
@@ -174,15 +264,15 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", score:
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> QualityModel:
-    """Fit on at most ``per_label`` documents of each value of ``labels.quality``."""
+    """Word vectors of all documents, and a network fitted on at most ``per_label`` of each value of ``labels.quality``."""
     marks = labels.where("quality IN (0, 1)").select("doc_id", labels["quality"].alias("label"))
-    return fit_quality(labelled_sample(documents.select("doc_id", "text"), marks, per_label))
+    return fit_quality(labelled_sample(documents.select("doc_id", "text"), marks, per_label), learn_vectors(documents))
 
 
 def document_quality(spark, source_dir: str) -> DataFrame:
-    """Every document's quality score; one document in three is held out of the fit."""
+    """Every document's quality score; the labels of one document in three are held out of the fit."""
     documents = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    model = train_quality_model(documents.where(fold("doc_id", 3) != 1), labels)
+    model = train_quality_model(documents, labels.where(fold("doc_id", 3) != 1))
     return score_quality(documents, model, score="score").select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

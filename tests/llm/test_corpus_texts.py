@@ -146,6 +146,18 @@ def test_quality_of_odd_texts(spark):
         assert len(rows) == len(ODD_TEXTS) and all(0 <= r.quality_score <= 1 for r in rows)
 
 
+def test_words_of_unlabelled_documents_have_vectors(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_BUFFER_WORDS", 1)
+    docs = frame(spark, ["good words", "bad words", *["red apple pie", "green apple pie"] * 5, "seldom seen"])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    keys, vectors = quality.train_quality_model(docs, labels).vectors[0]
+    red, green, apple, pie, seldom = hash_words(pa.array(["red green apple pie seldom"])).hashes
+    assert sorted(keys) == sorted([red, green, apple, pie])
+    index = dict(zip((red, green, apple, pie), quality.index_vectors(np.array([red, green, apple, pie]))))
+    expected = index[apple] + (index[red] + index[green]) / 2 + index[pie]
+    assert vectors[list(keys).index(apple)] == pytest.approx(expected / np.linalg.norm(expected), abs=1e-3)
+
+
 def test_samples_are_bounded(spark):
     docs = frame(spark, ["x"] * 60)
     labels = docs.select("doc_id", F.when(F.col("doc_id") < 50, "a").otherwise("b").alias("label"))
