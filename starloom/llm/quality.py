@@ -3,11 +3,13 @@
 Every word has a sparse random index vector.  A word's own vector adds up the
 index vectors of the words next to it in all documents, labelled or not, so
 words that keep similar company get similar vectors; a document is the mean
-over its words.  Each word also counts as its outer form (capitals, digits,
-end marks, whether it repeats the word before), which has vectors of the same
-kind and speaks for words that are too rare for their own.  A network with one
-hidden layer reads the two means of labelled documents, and a temperature
-fitted on rows that it hasn't seen makes its scores probabilities.
+over its words.  Words are hashed into a table of fixed size, which each task
+fills for its texts and Spark adds up, so the vectors take the same memory
+for any corpus and no word is left out; a rare word may share its place.
+Each word also counts as its outer form (capitals, digits, end marks, whether
+it repeats the word before), which has vectors of the same kind.  A network
+with one hidden layer reads the two means of labelled documents, and a
+temperature fitted on rows that it hasn't seen makes its scores probabilities.
 """
 
 from __future__ import annotations
@@ -22,16 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.samples import fold, labelled_sample
+from starloom.llm.sums import TABLE_ROWS, add_tables, table_rows
 from starloom.llm.words import Words, hash_words, mix, text_parts
 
 #: Labelled documents of each label that the network and its temperature are fitted on.
 DOCUMENTS_PER_LABEL = 600
-#: Occurrences in all documents that a word needs for a vector of its own.
-LEAST_COUNT = 5
+#: Places in the table of word vectors.
+WORD_PLACES = 1 << 17
 SIZE, MARKS, HIDDEN, EPOCHS = 32, 6, 24, 300
 
-_BUFFER_WORDS = 3_000_000
-_SLICE = 100_000  # vectors worked on at a time
+_FORM_PLACES = 1 << 15  # every form is a number below this
+_PLACES = WORD_PLACES + _FORM_PLACES
+_ROW_PLACES = 8  # places that travel as one row
+_TEXT_BYTES = 1 << 20  # text worked on at a time
 
 _UPPER, _DIGIT, _MARK = (np.zeros(256, np.int32) for _ in range(3))
 _UPPER[65:91] = _DIGIT[48:58] = 1
@@ -59,130 +64,60 @@ def _forms(words: Words) -> np.ndarray:
     return form.astype(np.uint64)
 
 
-def index_vectors(words: np.ndarray) -> np.ndarray:
-    """The sparse random vectors of hashes: MARKS additions of 1 or -1 each."""
-    vectors = np.zeros((len(words), SIZE), np.float32)
-    rows = np.arange(len(words))
-    for i in range(MARKS):
-        drawn = mix(words + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64)))
-        np.add.at(vectors, (rows, (drawn % np.uint64(SIZE)).astype(int)), np.where(drawn >> np.uint64(63), 1, -1))
-    return vectors
+def _places(words: Words) -> np.ndarray:
+    """The places of each word and of its form: (2, words)."""
+    return np.stack([(words.hashes % np.uint64(WORD_PLACES)).astype(np.int64), _forms(words).astype(np.int64) + WORD_PLACES])
 
 
-def _context_sums(tokens: np.ndarray, row: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Distinct tokens, how often each occurs, and the sum of the index vectors next to it, some tokens at a time."""
-    keys, back, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    index = np.zeros((len(keys), SIZE), np.int8)
-    for start in range(0, len(keys), _SLICE):
-        index[start:start + _SLICE] = index_vectors(keys[start:start + _SLICE])
-    together = row[1:] == row[:-1]
-    left, right = back[:-1][together], back[1:][together]
-    sides = []
-    for here, there in ((left, right), (right, left)):
-        order = np.argsort(here, kind="stable")
-        sides.append((here[order], there[order]))
-    for start in range(0, len(keys), _SLICE):
-        stop = min(start + _SLICE, len(keys))
-        sums = np.zeros((stop - start, SIZE), np.int32)
-        for here, there in sides:
-            begin, end = np.searchsorted(here, [start, stop])
-            for i in range(begin, end, _SLICE):
-                part = here[i:min(i + _SLICE, end)]
-                at = np.flatnonzero(np.r_[True, np.diff(part) != 0])
-                sums[part[at] - start] += np.add.reduceat(index[there[i:i + len(part)]], at, dtype=np.int32)
-        yield keys[start:stop], counts[start:stop], sums
-
-
-def _pack(rows: np.ndarray) -> pa.Array:
-    """Each row's bytes."""
-    width = rows.shape[1] * rows.itemsize
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(width)
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(rows.tobytes())])
-
-
-_SUMS = "form int, word long, count long, near binary"
-
-
-def _sums(form: np.ndarray, word: np.ndarray, count: np.ndarray, near: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(form.astype(np.int32)), pa.array(word.view(np.int64)),
-                                       pa.array(count.astype(np.int64)), near], ["form", "word", "count", "near"])
+def index_marks() -> tuple[np.ndarray, np.ndarray]:
+    """Each place's sparse random vector: the dimensions that it marks, and with 1 or -1."""
+    place = np.arange(_PLACES, dtype=np.uint64)[:, None]
+    drawn = mix(place * np.uint64(MARKS) + np.arange(1, MARKS + 1, dtype=np.uint64))
+    return (drawn % np.uint64(SIZE)).astype(np.int64), np.where(drawn >> np.uint64(63), 1, -1).astype(np.int32)
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The context sums of words (form 0) and of outer forms (form 1), for some texts at a time."""
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    rows = 0
-
-    def summed() -> Iterator[pa.RecordBatch]:
-        words, forms, row = (np.concatenate(x) for x in zip(*held))
-        held.clear()
-        for form, tokens in enumerate((words, forms)):
-            for keys, counts, sums in _context_sums(tokens, row):
-                small = np.abs(sums).max(axis=1, initial=0) < 128  # most are, and take a quarter of the bytes
-                for part, kind in ((small, np.int8), (~small, np.int32)):
-                    yield _sums(np.full(part.sum(), form), keys[part], counts[part], _pack(sums[part].astype(kind)))
-
+    """A task's table: for each place, the marks of its neighbours, and how often it occurs."""
+    table = np.zeros((_PLACES, SIZE + 1), np.int32)
+    flat, (dimension, sign) = table.ravel(), index_marks()
     for batch in batches:
-        for a, b in text_parts(batch.column(0)):
+        for a, b in text_parts(batch.column(0), _TEXT_BYTES):
             words = hash_words(batch.column(0)[a:b])
-            held.append((words.hashes, _forms(words), words.rows + rows))
-            rows += b - a
-            if sum(len(x[0]) for x in held) >= _BUFFER_WORDS:
-                yield from summed()
-    if held:
-        yield from summed()
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vectors of words that occur often enough, from their sums in order of form and word."""
-    def vectors(form: np.ndarray, word: np.ndarray, count: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
-        often = (count >= LEAST_COUNT) | (form == 1)
-        form, word, count, near = form[often], word[often], count[often], near[often]
-        # Its own index vector keeps apart words that share their company.
-        own = index_vectors(word.view(np.uint64)) + near / count[:, None]
-        own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
-        return _sums(form, word, count, _pack(own.astype(np.float16)))
-
-    held = [np.zeros(0, np.int64)] * 3 + [np.zeros((0, SIZE), np.int64)]
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        packed = batch.column(3).to_pylist()
-        small = np.array([len(x) == SIZE for x in packed])
-        near = np.zeros((len(packed), SIZE), np.int64)
-        for part, kind in ((small, np.int8), (~small, np.int32)):
-            near[part] = np.frombuffer(b"".join([packed[i] for i in np.flatnonzero(part)]), kind).reshape(-1, SIZE)
-        form, word, count, near = (np.concatenate(x) for x in zip(
-            held, [*(c.to_numpy().astype(np.int64) for c in batch.columns[:3]), near]))
-        first = np.flatnonzero(np.r_[True, (np.diff(form) != 0) | (word[1:] != word[:-1])])
-        added = [form[first], word[first], np.add.reduceat(count, first), np.add.reduceat(near, first)]
-        held = [x[-1:] for x in added]  # the last word may go on
-        yield vectors(*(x[:-1] for x in added))
-    yield vectors(*held)
-
-
-def learn_vectors(texts: DataFrame, text: str = "text") -> list[tuple[np.ndarray, np.ndarray]]:
-    """Keys and context vectors of all words that occur often enough in these texts, and of all outer forms.
-
-    Behind the last vector is one of zeros, for words without any.
-    """
-    found = (texts.select(text).mapInArrow(_gather, _SUMS).repartition("form", "word").sortWithinPartitions("form", "word")
-             .mapInArrow(_add_up, _SUMS).select("form", "word", "near").toArrow())
-    form, words = found["form"].to_numpy(), found["word"].to_numpy().astype(np.int64).view(np.uint64)
-    near = np.frombuffer(b"".join(found["near"].to_pylist()), np.float16).reshape(-1, SIZE)
-    out = []
-    for kind in (0, 1):
-        at = np.flatnonzero(form == kind)
-        at = at[np.argsort(words[at])]
-        out.append((words[at], np.vstack([near[at], np.zeros((1, SIZE), np.float16)])))
-    return out
+            together = np.diff(words.rows) == 0
+            for place in _places(words):
+                np.add.at(flat, place * (SIZE + 1) + SIZE, 1)
+                left, right = place[:-1][together], place[1:][together]
+                for here, there in ((left, right), (right, left)):
+                    for i in range(MARKS):
+                        np.add.at(flat, here * (SIZE + 1) + dimension[there, i], sign[there, i])
+    rows = table.reshape(_PLACES // _ROW_PLACES, -1)
+    for start in range(0, len(rows), 4096):
+        part = rows[start:start + 4096]
+        most = np.abs(part).max(axis=1)
+        kinds = [np.int8 if m < 128 else np.int16 if m < 1 << 15 else np.int32 for m in most]
+        filled = np.flatnonzero(most)
+        yield table_rows(filled + start, [part[i].astype(kinds[i]) for i in filled])
+
+
+def learn_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
+    """The vectors of all places, from the words of all texts; zeros for a place without words."""
+    rows = add_tables(texts.select(text).mapInArrow(_gather, TABLE_ROWS), _ROW_PLACES * (SIZE + 1), np.int64)
+    table = np.zeros((_PLACES // _ROW_PLACES, _ROW_PLACES * (SIZE + 1)), np.int64)
+    for row, sums in rows.items():
+        table[row] = sums
+    table = table.reshape(_PLACES, SIZE + 1)
+    vectors = table[:, :SIZE] / np.maximum(table[:, SIZE:], 1)
+    # Its own index vector keeps apart words that share their company.
+    dimension, sign = index_marks()
+    np.add.at(vectors, (np.arange(_PLACES)[:, None], dimension), sign * (table[:, SIZE:] > 0))
+    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float16)
 
 
 @dataclass
 class QualityModel:
-    """Word and form vectors, the network's weights and its temperature."""
+    """The vectors of all places, the network's weights and its temperature."""
 
-    vectors: list[tuple[np.ndarray, np.ndarray]]
+    vectors: np.ndarray
     mean: np.ndarray
     spread: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
@@ -193,13 +128,10 @@ class QualityModel:
         words = hash_words(texts)
         n = np.diff(words.first)
         filled = np.flatnonzero(n)
-        out = np.zeros((len(texts), SIZE * len(self.vectors)), np.float32)
-        for i, (tokens, (keys, vectors)) in enumerate(zip((words.hashes, _forms(words)), self.vectors)):
-            if len(filled) and len(keys):
-                at = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
-                at[keys[at] != tokens] = len(keys)
-                sums = np.add.reduceat(vectors[at].astype(np.float32), words.first[filled])
-                out[filled, i * SIZE:(i + 1) * SIZE] = sums / n[filled, None]
+        out = np.zeros((len(texts), 2 * SIZE), np.float32)
+        for i, place in enumerate(_places(words) if len(filled) else ()):
+            sums = np.add.reduceat(self.vectors[place].astype(np.float32), words.first[filled])
+            out[filled, i * SIZE:(i + 1) * SIZE] = sums / n[filled, None]
         return out
 
     def score(self, features: np.ndarray) -> np.ndarray:
@@ -228,7 +160,7 @@ def _train(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return weights[0], weights[1], weights[2], float(weights[3])
 
 
-def fit_quality(sample: pd.DataFrame, vectors: list[tuple[np.ndarray, np.ndarray]]) -> QualityModel:
+def fit_quality(sample: pd.DataFrame, vectors: np.ndarray) -> QualityModel:
     """Fit the network on texts with labels 0 and 1; without rows, every text scores 0.5."""
     texts, y = pa.array(sample["text"], pa.string()), sample["label"].to_numpy(float)
     nothing = np.zeros((2 * SIZE, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), 0.0
@@ -239,10 +171,12 @@ def fit_quality(sample: pd.DataFrame, vectors: list[tuple[np.ndarray, np.ndarray
     model.mean, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
     kept_back = np.arange(len(y)) % 5 == 4
     model.layers = _train((x[~kept_back] - model.mean) / model.spread, y[~kept_back])
-    losses = {}
+    losses, held = {}, y[kept_back]
+    # Targets stay short of 0 and 1, as a few rows without errors don't prove certainty.
+    target = np.where(held == 1, (held.sum() + 1) / (held.sum() + 2), 1 / ((1 - held).sum() + 2))
     for model.temperature in np.geomspace(0.25, 8, 21) if kept_back.any() else [1.0]:
         p = np.clip(model.score(x[kept_back]), 1e-9, 1 - 1e-9)
-        losses[model.temperature] = -np.sum(np.log(np.where(y[kept_back] == 1, p, 1 - p)))
+        losses[model.temperature] = -np.sum(target * np.log(p) + (1 - target) * np.log(1 - p))
     model.temperature = float(min(losses, key=losses.get))
     return model
 
@@ -257,7 +191,7 @@ def score_quality(df: DataFrame, model: QualityModel, text: str = "text", score:
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [shared.value.score(shared.value.features(texts[a:b])) for a, b in text_parts(texts)]
+            parts = [shared.value.score(shared.value.features(texts[a:b])) for a, b in text_parts(texts, _TEXT_BYTES)]
             yield pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
     return df.withColumn(score, F.arrow_udf(predict, "double")(df[text]))

@@ -146,16 +146,18 @@ def test_quality_of_odd_texts(spark):
         assert len(rows) == len(ODD_TEXTS) and all(0 <= r.quality_score <= 1 for r in rows)
 
 
-def test_words_of_unlabelled_documents_have_vectors(spark, monkeypatch):
-    monkeypatch.setattr(quality, "_BUFFER_WORDS", 1)
-    docs = frame(spark, ["good words", "bad words", *["red apple pie", "green apple pie"] * 5, "seldom seen"])
-    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
-    keys, vectors = quality.train_quality_model(docs, labels).vectors[0]
-    red, green, apple, pie, seldom = hash_words(pa.array(["red green apple pie seldom"])).hashes
-    assert sorted(keys) == sorted([red, green, apple, pie])
-    index = dict(zip((red, green, apple, pie), quality.index_vectors(np.array([red, green, apple, pie]))))
-    expected = index[apple] + (index[red] + index[green]) / 2 + index[pie]
-    assert vectors[list(keys).index(apple)] == pytest.approx(expected / np.linalg.norm(expected), abs=1e-3)
+def test_words_of_all_documents_have_vectors(spark):
+    docs = frame(spark, ["good words", "bad words", *["red apple pie", "green apple pie"] * 100, "seldom seen"]).repartition(3)
+    vectors = quality.learn_vectors(docs)
+    red, green, apple, pie, seldom, seen = quality._places(hash_words(pa.array(["red green apple pie seldom seen"])))[0]
+    index = np.zeros((len(vectors), quality.SIZE))
+    dimension, sign = quality.index_marks()
+    for place, dimensions, signs in zip(range(len(index)), dimension, sign):
+        for d, s in zip(dimensions, signs):
+            index[place, d] += s
+    for place, near in ((apple, (index[red] + index[green]) / 2 + index[pie]), (seldom, index[seen])):
+        expected = index[place] + near
+        assert vectors[place] == pytest.approx(expected / np.linalg.norm(expected), abs=1e-3)
 
 
 def test_samples_are_bounded(spark):
@@ -163,6 +165,9 @@ def test_samples_are_bounded(spark):
     labels = docs.select("doc_id", F.when(F.col("doc_id") < 50, "a").otherwise("b").alias("label"))
     sizes = samples.labelled_sample(docs, labels, 20)["label"].value_counts().to_dict()
     assert sizes == {"a": 20, "b": 10}
+    clashing = docs.withColumns({"rank": F.lit(1), "share": F.lit("x"), "quality_score": F.lit("old"), "lang_pred": F.lit("old")})
+    assert len(samples.labelled_sample(clashing, labels, 20)) == 30
+    assert clashing.columns == quality.score_quality(clashing, quality.train_quality_model(clashing, labels.limit(0).select("doc_id", F.lit(1).alias("quality")))).columns
 
 
 def test_class_model_counts_and_probabilities(spark):
