@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import checks, feeds_audit, masterdata, outlook, reports
+from starloom.plans import checks, feeds_audit, masterdata, outlook, profiling, reports, sales_views
 from starloom.plans.model import open_warehouse
 from starloom.schemas import SALES
 from starloom.session import new_work_dir
@@ -170,6 +170,13 @@ product_price_drift = _check(masterdata.product_price_drift)
 gold_data_catalog = _check(masterdata.gold_data_catalog)
 
 
+# -- Sales with the past, and at every level ------------------------------------
+
+sales_with_customer_of_day = _check(sales_views.sales_with_customer_of_day)
+revenue_at_every_level = _check(sales_views.revenue_at_every_level)
+feed_reference_discovery = _check(profiling.feed_reference_discovery)
+
+
 # -- Raw feed checks ----------------------------------------------------------
 
 def varchar_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:

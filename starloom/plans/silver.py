@@ -10,8 +10,9 @@ per-key window).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -27,9 +28,9 @@ from starloom.schemas import (
 from starloom.session import as_of_literal
 
 
-def _typed(df: DataFrame, table: str) -> DataFrame:
+def _typed(df: DataFrame, table: str, more: Sequence[str] = ()) -> DataFrame:
     schema = SILVER[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *more)
 
 
 def stamp_load_time(df: DataFrame, as_of: _dt.datetime, name: str = "dwh_create_date") -> DataFrame:
@@ -37,6 +38,19 @@ def stamp_load_time(df: DataFrame, as_of: _dt.datetime, name: str = "dwh_create_
     return df.withColumn(name, as_of_literal(as_of))
 
 
+# Of customer records with one id and date, the first by these columns counts.
+CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
+
+
+def clean_customer_records(records: DataFrame) -> DataFrame:
+    """Names trimmed and codes decoded, one row for each record."""
+    return trim_columns(records, ["cst_firstname", "cst_lastname"]).select(
+        "cst_id", "cst_key", "cst_firstname", "cst_lastname",
+        decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
+        decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
+        "cst_create_date")
+
+
 def silver_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Newest record per customer id, names trimmed, codes decoded.
 
@@ -44,15 +58,8 @@ def silver_customers(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     create date (NULL losing); ties go to the first by key, first name,
     last name, marital status and gender.  ``cst_key`` is kept as delivered.
     """
-    latest = latest_per_key(
-        drop_null_keys(bronze, ["cst_id"]), ["cst_id"], "cst_create_date",
-        ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"])
-    cleaned = trim_columns(latest, ["cst_firstname", "cst_lastname"]).select(
-        "cst_id", "cst_key", "cst_firstname", "cst_lastname",
-        decode_codes("cst_marital_status", MARITAL_STATUS, UNKNOWN).alias("cst_marital_status"),
-        decode_codes("cst_gndr", CRM_GENDER, UNKNOWN).alias("cst_gndr"),
-        "cst_create_date")
-    return _typed(stamp_load_time(cleaned, as_of), "silver_customers")
+    latest = latest_per_key(drop_null_keys(bronze, ["cst_id"]), ["cst_id"], "cst_create_date", CUSTOMER_TIES)
+    return _typed(stamp_load_time(clean_customer_records(latest), as_of), "silver_customers")
 
 
 def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
@@ -73,8 +80,12 @@ def silver_products(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return _typed(stamp_load_time(cleaned, as_of), "silver_products")
 
 
-def silver_sales(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
-    """Sales lines with parsed dates and repaired amount and price; no row dropped."""
+def silver_sales(bronze: DataFrame, as_of: _dt.datetime, keep: list[Column] | None = None) -> DataFrame:
+    """Sales lines with parsed dates and repaired amount and price; no row dropped.
+
+    ``keep`` names further columns of the lines to hand on as they are.
+    """
+    kept = [F.struct(*keep).alias("__kept")] if keep else []
     cleaned = bronze.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         parse_int_date("sls_order_dt").alias("sls_order_dt"),
@@ -82,8 +93,9 @@ def silver_sales(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:
         parse_int_date("sls_due_dt").alias("sls_due_dt"),
         repair_amount("sls_sales", "sls_quantity", "sls_price").alias("sls_sales"),
         "sls_quantity",
-        repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"))
-    return _typed(stamp_load_time(cleaned, as_of), "silver_sales")
+        repair_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"), *kept)
+    stamped = stamp_load_time(cleaned, as_of)
+    return _typed(stamped, "silver_sales", ["__kept.*"] if keep else [])
 
 
 def silver_demographics(bronze: DataFrame, as_of: _dt.datetime) -> DataFrame:

@@ -12,11 +12,11 @@ import os
 import pytest
 
 from starloom import jobs
-from starloom.plans import checks, feeds_audit, gold, masterdata, reports, silver
+from starloom.plans import checks, feeds_audit, gold, masterdata, profiling, reports, sales_views, silver
 
 from warehouse_sql import duck_over, normalized
 
-MODULES = (silver, gold, checks, reports, feeds_audit, masterdata)
+MODULES = (silver, gold, checks, reports, feeds_audit, masterdata, profiling, sales_views)
 JOBS = sorted(n for n, f in vars(jobs).items()
               if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
