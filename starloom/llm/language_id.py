@@ -3,9 +3,11 @@
 A word can be cut into pieces of a fixed public vocabulary in many ways.  Its
 probability in a language is the sum over all of them of the product of the
 language's piece probabilities, which a forward pass over the word's bytes
-gives without listing them.  Piece probabilities are fitted by expectation
-maximization, which shares each word's count among its segmentations.  A
-text's language is the one that makes all its words likeliest.
+gives without listing them.  The space before a word belongs to it, as many
+pieces begin with one; capitals count as small letters.  Piece probabilities
+are fitted by expectation maximization, which shares each word's count among
+its segmentations.  A text's language is the one that makes all its words
+likeliest.
 """
 
 from __future__ import annotations
@@ -22,98 +24,133 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.samples import fold, labelled_sample
-from starloom.llm.words import LOWER, Words, hash_words, text_buffers, text_parts
+from starloom.llm.words import Words, hash_spans, hash_words, text_buffers, text_parts
 
 UNDETERMINED = "und"
-#: Longest piece, and longest stretch of a word that is segmented at once, in bytes.
-PIECE_BYTES, STRETCH_BYTES = 8, 32
 #: Labelled documents of each language that the piece probabilities are fitted on.
 DOCUMENTS_PER_LANGUAGE = 150
+#: How much less likely than the worst fitting document a text may be, in nats a byte, and still be of a language.
+FIT_MARGIN = 0.5
 _STEPS, _PRIOR_COUNT = 3, 0.05
 _CACHE_BITS = 20
+# Longer words are summed in stretches.  Each begins so many bytes early, after which where it began no longer matters.
+_STRETCH, _EARLY = 1024, 256
+_POSITIONS = 100_000  # bytes worked on at a time
 
 
-def read_pieces(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> np.ndarray:
-    """Packed keys of the vocabulary's pieces of up to PIECE_BYTES bytes, sorted.
+class Pieces:
+    """A vocabulary's pieces by the hash of their bytes."""
+
+    def __init__(self, pieces: list[bytes]):
+        spaced = [p for p in pieces if p and not any(c in b" \t\n\v\f\r" for c in p[1:]) and p[:1] not in b"\t\n\v\f\r"]
+        self.longest = max(map(len, spaced))
+        self.keys = np.unique(np.concatenate([hash_spans(np.frombuffer(p, np.uint8)[None], len(p))[:, 0] for p in spaced]))
+        self._maybe = np.zeros(1 << 22, bool)
+        self._maybe[self.keys >> np.uint64(42)] = True
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    def find(self, letters: np.ndarray) -> np.ndarray:
+        """Index of the piece at each position and length of texts of one size; len(self) where there is none."""
+        n, size = letters.shape
+        ids = np.full((n, size, min(size, self.longest)), len(self), np.int32)
+        for k in range(1, ids.shape[2] + 1):
+            hashes = hash_spans(letters, k)
+            row, start = np.nonzero(self._maybe[hashes >> np.uint64(42)])
+            at = np.minimum(np.searchsorted(self.keys, hashes[row, start]), len(self) - 1)
+            ids[row, start, k - 1] = np.where(self.keys[at] == hashes[row, start], at, len(self))
+        return ids
+
+
+def read_pieces(path: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> Pieces:
+    """The vocabulary's pieces that can be part of a word.
 
     ``path`` defaults to ``name`` in the folder $TOKENIZER_DIR.  The
     vocabulary holds every single byte, so every word can be segmented.
     """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        pieces = [base64.b64decode(line.split()[0]) for line in file if line.strip()]
-    return np.unique(np.array([int.from_bytes(p, "big") for p in pieces if len(p) <= PIECE_BYTES], np.uint64))
-
+        return Pieces([base64.b64decode(line.split()[0]) for line in file if line.strip()])
 
-def _stretches(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of the chosen words, start and length of each stretch; only very long words have several."""
-    sizes = words.ends[chosen] - words.starts[chosen]
-    n = -(-sizes // STRETCH_BYTES)
-    word = np.repeat(np.arange(len(chosen)), n)
-    at = (np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n)) * STRETCH_BYTES
-    return word, words.starts[chosen][word] + at, np.minimum(sizes[word] - at, STRETCH_BYTES)
-
-
-def _chunks(indexes: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(indexes, 1 + len(indexes) // 4_000)
 
+@dataclass
+class _Stretches:
+    """Parts of words of about one size: the word of each, its bytes, its own size, and how many bytes only lead up to it."""
 
-def _piece_ids(keys: np.ndarray, data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Index of the piece at each position and length of stretches of one size; len(keys) where there is none."""
-    letters = LOWER[data[starts[:, None] + np.arange(size)]].astype(np.uint64)
-    ids = np.full((len(starts), size, min(size, PIECE_BYTES)), len(keys), np.int32)
-    packed = np.zeros_like(letters)
-    for k in range(ids.shape[2]):
-        packed = (packed[:, :size - k] << np.uint64(8)) | letters[:, k:]
-        at = np.minimum(np.searchsorted(keys, packed), len(keys) - 1)
-        ids[:, :size - k, k] = np.where(keys[at] == packed, at, len(keys))
-    return ids
+    word: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+    early: np.ndarray
 
 
-def _forward(ids: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """Summed probability of all segmentations of each stretch's first bytes: (stretch, bytes, language)."""
+def _stretches(pieces: Pieces, words: Words, chosen: np.ndarray) -> Iterator[_Stretches]:
+    """The chosen words with their pieces, those of similar size together; only very long words have several stretches."""
+    lengths = words.ends[chosen] - words.starts[chosen] + 1  # with the space before
+    n = -(-lengths // _STRETCH)
+    word = np.repeat(np.arange(len(chosen)), n)
+    at = (np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n)) * _STRETCH
+    early = np.minimum(at, _EARLY)
+    sizes = np.minimum(lengths[word] - at, _STRETCH) + early
+    width = np.where(sizes <= 24, sizes, -(-sizes // 32) * 32)
+    for size in np.unique(width):
+        same = np.flatnonzero(width == size)
+        for part in np.array_split(same, 1 + len(same) * int(size) // _POSITIONS):
+            place = (at[part] - early[part])[:, None] + np.arange(size) - 1
+            source = np.clip(words.starts[chosen][word[part]][:, None] + place, 0, len(words.data) - 1)
+            letters = np.where(place < 0, 0x20, words.data[source])
+            yield _Stretches(word[part], pieces.find(letters), sizes[part], early[part])
+
+
+def _forward(ids: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Log of the summed probability of all segmentations of each text's first bytes: (text, bytes, language)."""
     n, size, longest = ids.shape
-    sums = np.zeros((n, size + 1, probabilities.shape[1]))
-    sums[:, 0] = 1
+    used = (ids < len(logs) - 1).any(axis=0)
+    sums = np.full((n, size + 1, logs.shape[1]), -np.inf)
+    sums[:, 0] = 0
     for end in range(1, size + 1):
         for k in range(1, min(end, longest) + 1):
-            sums[:, end] += sums[:, end - k] * probabilities[ids[:, end - k, k - 1]]
+            if used[end - k, k - 1]:
+                sums[:, end] = np.logaddexp(sums[:, end], sums[:, end - k] + logs[ids[:, end - k, k - 1]])
     return sums
 
 
-def _expected_counts(ids: np.ndarray, probabilities: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _expected_counts(part: _Stretches, logs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each piece's expected count by language, given each stretch's count by language."""
+    ids, rows = part.ids, np.arange(len(part.ids))
     n, size, longest = ids.shape
-    ahead = _forward(ids, probabilities)
-    behind = np.zeros_like(ahead)
-    behind[:, size] = weights / ahead[:, size]
-    shares = np.zeros((*ids.shape, probabilities.shape[1]))
+    ahead, used = _forward(ids, logs), (ids < len(logs) - 1).any(axis=0)
+    behind, counts = np.full_like(ahead, -np.inf), np.zeros_like(logs)
+    behind[rows, part.sizes] = 0
+    total = ahead[rows, part.sizes]
     for start in range(size - 1, -1, -1):
+        own = (start >= part.early)[:, None] * weights
         for k in range(1, min(size - start, longest) + 1):
-            share = probabilities[ids[:, start, k - 1]] * behind[:, start + k]
-            behind[:, start] += share
-            shares[:, start, k - 1] = share * ahead[:, start]
-    flat = ids.ravel()
-    return np.stack([np.bincount(flat, x.ravel(), len(probabilities)) for x in np.moveaxis(shares, -1, 0)], axis=1)
+            if used[start, k - 1]:
+                share = logs[ids[:, start, k - 1]] + behind[:, start + k]
+                behind[:, start] = np.logaddexp(behind[:, start], share)
+                np.add.at(counts, ids[:, start, k - 1], np.exp(ahead[:, start] + share - total) * own)
+    return counts
 
 
 @dataclass
 class LanguageModel:
-    """Piece probabilities by language; the last row stands for strings that are no piece."""
+    """Log probabilities of pieces by language; the last row stands for strings that are no piece.
+
+    ``least_fit`` is the log probability a byte below which a text is of none of the languages.
+    """
 
     languages: list[str]
-    keys: np.ndarray
-    probabilities: np.ndarray
+    pieces: Pieces
+    logs: np.ndarray
+    least_fit: float = -np.inf
     _known: np.ndarray | None = field(default=None, repr=False)
     _scores: np.ndarray | None = field(default=None, repr=False)
 
     def _score_new(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        word, starts, sizes = _stretches(words, chosen)
         scores = np.zeros((len(chosen), len(self.languages)))
-        for size in np.unique(sizes):
-            same = np.flatnonzero(sizes == size)
-            for part in _chunks(same):
-                sums = _forward(_piece_ids(self.keys, words.data, starts[part], size), self.probabilities)
-                np.add.at(scores, word[part], np.log(sums[:, size]))
+        for part in _stretches(self.pieces, words, chosen):
+            sums, rows = _forward(part.ids, self.logs), np.arange(len(part.ids))
+            np.add.at(scores, part.word, sums[rows, part.sizes] - sums[rows, part.early])
         return scores
 
     def word_scores(self, words: Words) -> np.ndarray:
@@ -135,20 +172,24 @@ class LanguageModel:
             self._known[slot], self._scores[slot] = words.hashes[chosen[last]], found[last]
         return scores
 
-    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        """Language and its posterior probability, with equal priors, of each text."""
+    def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, its posterior probability with equal priors, and its log probability a byte, of each text."""
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         words = hash_words(texts)
-        by_text = np.zeros((len(texts), len(self.languages)))
+        by_text, scores = np.zeros((len(texts), len(self.languages))), self.word_scores(words).astype(float)
         filled = np.flatnonzero(np.diff(words.first))
         if len(filled):
-            by_text[filled] = np.add.reduceat(self.word_scores(words).astype(float), words.first[filled])
-        known = has_letter(texts)
+            by_text[filled] = np.add.reduceat(scores, words.first[filled])
+        known, best = has_letter(texts), by_text.argmax(axis=1)
         shares = np.exp(by_text - by_text.max(axis=1, keepdims=True))
-        best = by_text.argmax(axis=1)
         score = np.where(known, shares.max(axis=1) / shares.sum(axis=1), 0.0)
-        return [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], score
+        # Numbers and codes fit no language and say nothing against one.
+        digits = np.concatenate([[0], np.cumsum((words.data >= 0x30) & (words.data <= 0x39))])
+        plain, row = digits[words.ends] == digits[words.starts], words.rows
+        size = np.bincount(row, plain * (words.ends - words.starts + 1), len(texts))
+        fit = np.bincount(row, plain * scores[np.arange(len(row)), best[row]], len(texts)) / np.maximum(size, 1)
+        return [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], score, fit
 
 
 def has_letter(texts: pa.Array) -> np.ndarray:
@@ -163,33 +204,34 @@ def has_letter(texts: pa.Array) -> np.ndarray:
     return found
 
 
-def fit_languages(sample: pd.DataFrame, keys: np.ndarray) -> LanguageModel:
+def fit_languages(sample: pd.DataFrame, pieces: Pieces) -> LanguageModel:
     """Fit piece probabilities on texts with their language as label."""
     languages = sorted(sample["label"].unique())
-    words = hash_words(pa.array(sample["text"], pa.string()))
+    texts = pa.array(sample["text"], pa.string())
+    words = hash_words(texts)
     if not languages or not len(words.hashes):
-        return LanguageModel([], keys, np.zeros((len(keys) + 1, 0)))
+        return LanguageModel([], pieces, np.zeros((len(pieces) + 1, 0)))
     language = np.searchsorted(languages, sample["label"].to_numpy(str))[words.rows]
     _, chosen, back = np.unique(words.hashes, return_index=True, return_inverse=True)
     weights = np.zeros((len(chosen), len(languages)))
     np.add.at(weights, (back, language), 1)
-    word, starts, sizes = _stretches(words, chosen)
-    groups = [(weights[word[same]], _piece_ids(keys, words.data, starts[same], size))
-              for size in np.unique(sizes) for same in _chunks(np.flatnonzero(sizes == size))]
-    probabilities = np.full((len(keys) + 1, len(languages)), 1 / len(keys))
-    probabilities[-1] = 0
+    logs = np.full((len(pieces) + 1, len(languages)), -np.log(len(pieces)))
+    logs[-1] = -np.inf
     for _ in range(_STEPS):
-        counts = sum(_expected_counts(ids, probabilities, w) for w, ids in groups)
-        counts[:-1] += _PRIOR_COUNT
-        counts[-1] = 0
-        probabilities = counts / counts.sum(axis=0)
-    return LanguageModel(languages, keys, probabilities)
+        counts = sum(_expected_counts(part, logs, weights[part.word]) for part in _stretches(pieces, words, chosen))[:-1] + _PRIOR_COUNT
+        logs[:-1] = np.log(counts / counts.sum(axis=0))
+    model = LanguageModel(languages, pieces, logs)
+    found, _, fit = model.predict(texts)
+    model.least_fit = float(fit[np.array(found) != UNDETERMINED].min(initial=0)) - FIT_MARGIN
+    return model
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every row.
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_fit`` to every row.
 
-    A null text, or one without any letter, is ``und`` with score 0.  Equally
+    ``lang_fit`` is the log probability a byte of the words without digits, 0
+    if there are none; ``model.least_fit`` is a limit for it.  A null text, or
+    one without any letter, is ``und`` with score 0.  Equally
     likely languages go by alphabet.  Columns already named like the added
     ones are replaced.
     """
@@ -200,11 +242,11 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -
         for texts in batches:
             parts = [fitted.predict(texts[a:b]) for a, b in text_parts(texts)]
             names = [x for p in parts for x in p[0]]
-            scores = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "lang_score"])
+            scores, fits = (pa.array(np.concatenate([np.zeros(0), *(p[i] for p in parts)])) for i in (1, 2))
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, fits], ["lang_pred", "lang_score", "lang_fit"])
 
-    found = F.arrow_udf(predict, "struct<lang_pred string, lang_score double>")(df[text])
-    kept = [df[c] for c in df.columns if c not in ("lang_pred", "lang_score")]
+    found = F.arrow_udf(predict, "struct<lang_pred string, lang_score double, lang_fit double>")(df[text])
+    kept = [df[c] for c in df.columns if c not in ("lang_pred", "lang_score", "lang_fit")]
     return df.select(*kept, found.alias("__found")).select("*", "__found.*").drop("__found")
 
 

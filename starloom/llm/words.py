@@ -48,6 +48,14 @@ def _grow_powers(length: int) -> None:
         _POWERS.update(up=_powers(_FACTOR, length), down=_powers(_INVERSE, length))
 
 
+def hash_spans(letters: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all stretches of ``size`` bytes in texts of one length, by text and first byte."""
+    length = letters.shape[1]
+    sums = np.zeros((len(letters), length + 1), np.uint64)
+    np.cumsum(_VALUE[letters] * _POWERS["up"][:length], axis=1, out=sums[:, 1:])
+    return mix((sums[:, size:] - sums[:, :length + 1 - size]) * _POWERS["down"][:length + 1 - size])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some rows: hashes, byte ranges in ``data``, and where each row begins.

@@ -139,3 +139,20 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
         assert stage(spark, given.limit(0), sf001).count() == 0
     tokens = corpus_pipeline.run(spark, sf001).collect()
     assert 0 < len(tokens) < len(ids) and all(len(r.token_ids) == 4 * r.n_tokens for r in tokens)
+
+
+def test_pipeline_removes_what_is_planted(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels, benchmark = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("labels", "benchmark"))
+    good = docs.join(labels.where("quality = 1"), "doc_id").where("length(text) > 600 AND lang = 'en'").orderBy("doc_id").select("doc_id", "text").limit(3).collect()
+    bad = docs.join(labels.where("quality = 0"), "doc_id").where("length(text) > 300").orderBy("doc_id").select("text").first().text
+    item = benchmark.where("length(text) > 80").orderBy("item_id").first().text
+    # Made up for this test: letters without sense, a bad text, a near copy, and a leaked benchmark item with a typing error.
+    planted = {-1: "xkqjz vwxqk zzkqj wqxzk jjxqz " * 20, -2: bad, 10 ** 9: good[0].text + " end", -4: f"{good[1].text} {item[:40]}#{item[41:]} {good[2].text}"}
+    clean = " ".join(good[0].text.split()[::-1])  # the same words in another order are no copy
+    rows = spark.createDataFrame([*planted.items(), (-9, clean)], "doc_id long, text string")
+    docs.unionByName(rows, allowMissingColumns=True).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
+    assert not kept & set(planted) and -9 in kept

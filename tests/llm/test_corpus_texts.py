@@ -118,18 +118,30 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify_language(docs, nothing).collect()} == {"und"}
 
 
-def test_forward_pass_sums_all_segmentations():
-    keys = np.array(sorted(int.from_bytes(p, "big") for p in (b"a", b"b", b"ab", b"ba", b"aba")), np.uint64)
-    share = dict(zip(keys.tolist(), (0.4, 0.3, 0.15, 0.1, 0.05)))
-
-    def total(word):
-        return 1.0 if not word else sum(share.get(int.from_bytes(word[:k], "big"), 0) * total(word[k:])
-                                        for k in range(1, len(word) + 1))
-
-    model = language_id.LanguageModel(["x"], keys, np.array([[*share.values(), 0]]).T)
-    words = ["a", "abba", "ababab", "b"]
-    scores = model.word_scores(hash_words(pa.array(words)))[:, 0]
-    assert np.allclose(scores, [np.log(total(w.encode())) for w in words], atol=1e-5)
+def test_forward_pass_sums_all_segmentations(monkeypatch):
+    pieces = [b"a", b"b", b"ab", b"ba", b"abaabab", b" ", b" a", b" abb", "世".encode(), "世界".encode(), *(bytes([c]) for c in "世界".encode())]
+    table = language_id.Pieces(pieces)
+    draw, shares = np.random.default_rng(1), {}
+    for key in dict.fromkeys(p for p in pieces):
+        at = table.find(np.frombuffer(key, np.uint8)[None])[0, 0, len(key) - 1]
+        shares[key] = (at, draw.uniform(0.05, 0.3))
+    logs = np.full((len(table) + 1, 1), -np.inf)
+    for at, share in shares.values():
+        logs[at] = np.log(share)
+
+    def total(word):  # the log of the sum over all ways to cut the word
+        word, sums = b" " + word.lower().encode(), [1.0]
+        for end in range(1, len(word) + 1):
+            sums.append(sum(sums[end - k] * shares[word[end - k:end]][1] for k in range(1, min(end, 7) + 1) if word[end - k:end] in shares))
+        return np.log(sums[-1])
+
+    words = ["a", "ABBA", "b", "世界世", "".join(draw.choice(["a", "b"], 45)), "世界ab" * 12, "".join(draw.choice(["a", "b"], 300))]
+    expected = [total(w) for w in words]
+    for stretch, early in ((1024, 256), (64, 48)):  # the second cuts the longer words
+        monkeypatch.setattr(language_id, "_STRETCH", stretch)
+        monkeypatch.setattr(language_id, "_EARLY", early)
+        scores = language_id.LanguageModel(["x"], table, logs).word_scores(hash_words(pa.array([" ".join(words)])))[:, 0]
+        assert np.allclose(scores, expected, rtol=1e-6)
 
 
 def test_quality_of_held_out_documents(spark, sf01):
