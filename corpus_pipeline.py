@@ -20,9 +20,10 @@ from starloom.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and those without letters."""
-    found = identify_language(docs, train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop null texts, those without letters, and those that fit no language of the documents."""
+    model = train_language_model(docs)
+    found = identify_language(docs.select("*", F.struct(*docs.columns).alias("__doc")), model)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_fit") >= model.least_fit)).select("__doc.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
