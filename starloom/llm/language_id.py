@@ -35,7 +35,8 @@ _STEPS, _PRIOR_COUNT = 3, 0.05
 _CACHE_BITS = 20
 # Longer words are summed in stretches.  Each begins so many bytes early, after which where it began no longer matters.
 _STRETCH, _EARLY = 1024, 256
-_POSITIONS = 100_000  # bytes worked on at a time
+_POSITIONS = 60_000  # bytes worked on at a time
+_TEXT_BYTES = 1 << 20  # text worked on at a time
 
 
 class Pieces:
@@ -185,8 +186,10 @@ class LanguageModel:
         shares = np.exp(by_text - by_text.max(axis=1, keepdims=True))
         score = np.where(known, shares.max(axis=1) / shares.sum(axis=1), 0.0)
         # Numbers and codes fit no language and say nothing against one.
-        digits = np.concatenate([[0], np.cumsum((words.data >= 0x30) & (words.data <= 0x39))])
-        plain, row = digits[words.ends] == digits[words.starts], words.rows
+        begin, end = (words.starts[0], words.ends[-1]) if len(words.hashes) else (0, 0)
+        part = words.data[begin:end]
+        digits = np.concatenate([[0], np.cumsum((part >= 0x30) & (part <= 0x39), dtype=np.int32)])
+        plain, row = digits[words.ends - begin] == digits[words.starts - begin], words.rows
         size = np.bincount(row, plain * (words.ends - words.starts + 1), len(texts))
         fit = np.bincount(row, plain * scores[np.arange(len(row)), best[row]], len(texts)) / np.maximum(size, 1)
         return [self.languages[i] if k else UNDETERMINED for i, k in zip(best, known)], score, fit
@@ -226,8 +229,8 @@ def fit_languages(sample: pd.DataFrame, pieces: Pieces) -> LanguageModel:
     return model
 
 
-def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_fit`` to every row.
+def identify_language(df: DataFrame, model: LanguageModel, text: str = "text", prefix: str = "lang_") -> DataFrame:
+    """Add ``lang_pred``, ``lang_score`` (0 to 1) and ``lang_fit`` to every row; ``prefix`` changes their names.
 
     ``lang_fit`` is the log probability a byte of the words without digits, 0
     if there are none; ``model.least_fit`` is a limit for it.  A null text, or
@@ -240,14 +243,15 @@ def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = shared.value
         for texts in batches:
-            parts = [fitted.predict(texts[a:b]) for a, b in text_parts(texts)]
+            parts = [fitted.predict(texts[a:b]) for a, b in text_parts(texts, _TEXT_BYTES)]
             names = [x for p in parts for x in p[0]]
             scores, fits = (pa.array(np.concatenate([np.zeros(0), *(p[i] for p in parts)])) for i in (1, 2))
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, fits], ["lang_pred", "lang_score", "lang_fit"])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, fits], ["pred", "score", "fit"])
 
-    found = F.arrow_udf(predict, "struct<lang_pred string, lang_score double, lang_fit double>")(df[text])
-    kept = [df[c] for c in df.columns if c not in ("lang_pred", "lang_score", "lang_fit")]
-    return df.select(*kept, found.alias("__found")).select("*", "__found.*").drop("__found")
+    found = F.arrow_udf(predict, "struct<pred string, score double, fit double>")(df[text])
+    names = {name: prefix + name for name in ("pred", "score", "fit")}
+    kept = [df[c] for c in df.columns if c not in names.values()]
+    return df.select(*kept, found.alias("__found")).select("*", *[F.col("__found")[n].alias(c) for n, c in names.items()]).drop("__found")
 
 
 def train_language_model(documents: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE,
