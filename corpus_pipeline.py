@@ -22,8 +22,8 @@ from starloom.session import new_work_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop null texts, those without letters, and those that fit no language of the documents."""
     model = train_language_model(docs)
-    found = identify_language(docs.select("*", F.struct(*docs.columns).alias("__doc")), model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_fit") >= model.least_fit)).select("__doc.*")
+    found = identify_language(docs, model, prefix="__lang_")
+    return found.where((F.col("__lang_pred") != UNDETERMINED) & (F.col("__lang_fit") >= model.least_fit)).select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
