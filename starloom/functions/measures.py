@@ -14,11 +14,14 @@ from starloom.functions.cleanse import ColumnOrName, _col
 
 
 def repair_amount(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:
-    """``qty * abs(price)`` when the amount is NULL, not positive or differs from it."""
+    """``qty * abs(price)`` when the amount is NULL, not positive or differs from it.
+
+    NULL where that product is beyond the range of an int.
+    """
     a, q, p = _col(amount), _col(qty), _col(price)
-    expected = q * F.abs(p)
+    expected = q.cast("long") * F.abs(p.cast("long"))
     bad = a.isNull() | (a <= 0) | (a != expected)
-    return F.when(bad, expected).otherwise(a)
+    return F.when(bad, expected.try_cast("int")).otherwise(a)
 
 
 def repair_price(amount: ColumnOrName, qty: ColumnOrName, price: ColumnOrName) -> Column:

@@ -26,6 +26,7 @@ def _apply(spark, values, expr, schema="v string"):
 
 # amount, quantity, price -> repaired amount, repaired price (both read the raw values)
 MEASURE_CASES = [
+    (5, 100_000, 100_000, None, 100_000), (7, 1, -2 ** 31, None, 7),
     (20, 2, 10, 20, 10), (None, 2, 10, 20, 10), (0, 2, 10, 20, 10), (25, 2, 10, 20, 10),
     (20, 2, None, 20, 10), (25, 2, None, 25, 12), (20, 2, -10, 20, 10), (30, 2, -10, 20, 15),
     (None, 2, -10, 20, None), (-20, 2, -10, 20, -10), (20, 2, 0, 0, 10), (-7, 2, None, None, -3),
