@@ -69,6 +69,17 @@ def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few, size, percent):
     assert jaccard_join.similar_documents(df.limit(0)).count() == 0
 
 
+def test_the_most_frequent_shingle_ranks_its_place(spark):
+    bits = jaccard_join.RANK_BITS
+    keys = [(((i % 50) * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits << 64 - bits) + i, 8 + i) for i in range(500)]  # ten to a place
+    counts = spark.createDataFrame([(k - 2**64 if k >= 2**63 else k, n) for k, n in keys], "key long, n long")
+    most = {}
+    for key, n in keys:
+        most[key >> 64 - bits] = max(most.get(key >> 64 - bits, 0), n.bit_length())
+    ranks = jaccard_join._frequency_ranks(counts)
+    assert len(ranks) == 2**bits and {int(i): int(ranks[i]) for i in ranks.nonzero()[0]} == most
+
+
 def test_near_copies_without_an_id_link_with_nothing(spark):
     words = [f"w{i}" for i in range(60)]
     copies = [" ".join([*words[:-1], f"end{i}"]) for i in range(8)]
