@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import month_start
-from starloom.operators import latest_per_key, lookup_join
+from starloom.operators import latest_per_key, lookup_join, surrogate_keys
 from starloom.operators.asof import last_known
 from starloom.plans.gold import GOLD_CTES_SQL
 from starloom.plans.model import SalesWarehouse
 from starloom.plans.silver import CUSTOMER_TIES, SILVER_CTES_SQL, clean_customer_records
 from starloom.schemas import CUSTOMERS
+from starloom.session import ensure_checkpoint_dir
 
 
 def sales_with_customer_of_day(w: SalesWarehouse) -> DataFrame:
@@ -31,27 +34,46 @@ def sales_with_customer_of_day(w: SalesWarehouse) -> DataFrame:
         ("cst_marital_status", "marital_status"), ("cst_gndr", "gender"), ("cst_create_date", "record_date"))])
 
 
+def _distinct_in_groups(lines: DataFrame, key: str, above: DataFrame, name: str) -> DataFrame:
+    """How many values of ``key`` each group has, from lines with the number of their ``finest`` group.
+
+    All finest groups of a value meet in one place, which names each group above them once; so
+    only pairs of value and finest group are shuffled, not a copy for every level.
+    """
+    met = lines.where(F.col(key).isNotNull()).select(key, "finest").distinct().repartition(key)
+    return (lookup_join(met, above, ["finest"], "inner").groupBy(key)
+            .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
+            .select(F.explode("groups").alias("group")).groupBy("group").agg(F.count("*").alias(name)))
+
+
 def revenue_at_every_level(w: SalesWarehouse) -> DataFrame:
     """Sales, quantity, orders and customers for every combination of time, product and country levels.
 
     A column above the row's level is NULL; the level columns tell that from
     a NULL value, which is a group of its own.
     """
+    ensure_checkpoint_dir(w.sales.sparkSession)
     fact = w.sales.where("order_date IS NOT NULL").select(
         "order_number", "product_key", "customer_key", month_start("order_date").alias("month"), "sales_amount", "quantity")
     products = w.products.select(F.col("product_key").alias("__product"), "category", "subcategory")
     customers = w.customers.select(F.col("customer_key").alias("__customer"), "country")
     lines = lookup_join(lookup_join(fact, products, [("product_key", "__product")]), customers, [("customer_key", "__customer")])
-    # Lines that no level tells apart are added up before they are dealt out to all levels.
     levels = ["month", "category", "subcategory", "country"]
-    orders = (lines.groupBy(*levels, "order_number", "customer_key").agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity"))
-              .withColumn("year", F.trunc("month", "year")))
+    # The finest groups are added up once and numbered; every coarser group is a set of them.
+    finest = surrogate_keys(lines.groupBy(*levels).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("quantity")),
+                            levels, "finest").df.withColumn("year", F.trunc("month", "year"))
     sets = [[*time, *product, *country] for time in ([], ["year"], ["year", "month"])
             for product in ([], ["category"], ["category", "subcategory"]) for country in ([], ["country"])]
-    summed = orders.groupingSets([[F.col(c) for c in s] for s in sets], "year", *levels).agg(
+    groups = finest.groupingSets([[F.col(c) for c in s] for s in sets], "year", *levels).agg(
         *[F.grouping(c).alias(f"no_{c}") for c in ("year", *levels)],
         F.sum("sales").cast("long").alias("total_sales"), F.sum("quantity").cast("long").alias("total_quantity"),
-        F.countDistinct("order_number").alias("total_orders"), F.countDistinct("customer_key").alias("total_customers"))
+        (F.min("finest") * 32 + F.grouping_id()).alias("group"), F.collect_list("finest").alias("members")).checkpoint()
+    above = groups.select("group", F.explode("members").alias("finest")).groupBy("finest").agg(F.collect_list("group").alias("groups"))
+    numbered = finest.select("finest", *[F.col(c).alias(f"__{c}") for c in levels])
+    placed = lines.join(numbered, reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in levels]))
+    summed = (groups.join(_distinct_in_groups(placed, "order_number", above, "total_orders"), "group", "left")
+              .join(_distinct_in_groups(placed, "customer_key", above, "total_customers"), "group", "left")
+              .fillna(0, ["total_orders", "total_customers"]))
 
     def level(wide: str, fine: str):
         return F.when(F.col(f"no_{wide}") == 1, "all").when(F.col(f"no_{fine}") == 1, wide).otherwise(fine)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from starloom.plans import reports
 from starloom.plans.gold import fact_sales
 from starloom.plans.model import open_warehouse
+from starloom.plans.sales_views import revenue_at_every_level
 
 
 def _plan(df) -> str:
@@ -70,3 +71,8 @@ def test_no_single_partition_exchange_over_table_sized_data(spark, sf001):
     ]
     for df in table_sized:
         assert "SinglePartition" not in _plan(df)
+
+
+def test_subtotals_copy_no_sales_line_for_each_level(spark, sf001):
+    plan = revenue_at_every_level(open_warehouse(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "order_number" in plan
