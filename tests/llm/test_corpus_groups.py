@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.llm import embedding_dedup, jaccard_join, sharding
 from starloom.operators.components import connected_components
+from starloom.session import ensure_checkpoint_dir
 
 
 def smallest_reachable(ids, links):
@@ -69,6 +70,16 @@ def test_jaccard_join_equals_all_pairs(spark, monkeypatch, few, size, percent):
     assert jaccard_join.similar_documents(df.limit(0)).count() == 0
 
 
+def test_sets_are_read_once_to_compare_pairs(spark, monkeypatch):
+    ensure_checkpoint_dir(spark)
+    monkeypatch.setattr(jaccard_join, "BROADCAST_IDS", 0)  # as with many pairs
+    packed = [bytearray(np.arange(start, start + 20, dtype=np.uint64).tobytes()) for start in (0, 1, 9)]
+    sets = spark.createDataFrame(list(enumerate(packed)), "text long, shingles binary")
+    found = jaccard_join._compare(spark.createDataFrame([(0, 1), (0, 2), (1, 2)], "text long, other long"), sets, 80)
+    assert [tuple(r) for r in found.collect()] == [(0, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().toString().count("shingles#") == 1
+
+
 def test_the_most_frequent_shingle_ranks_its_place(spark):
     bits = jaccard_join.RANK_BITS
     keys = [(((i % 50) * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits << 64 - bits) + i, 8 + i) for i in range(500)]  # ten to a place
