@@ -226,6 +226,7 @@ def fit_languages(sample: pd.DataFrame, pieces: Pieces) -> LanguageModel:
     model = LanguageModel(languages, pieces, logs)
     found, _, fit = model.predict(texts)
     model.least_fit = float(fit[np.array(found) != UNDETERMINED].min(initial=0)) - FIT_MARGIN
+    model._known = model._scores = None  # each task remembers its own words
     return model
 
 

@@ -102,15 +102,17 @@ def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
     """The vectors of all places, from the words of all texts; zeros for a place without words."""
     rows = add_tables(texts.select(text).mapInArrow(_gather, TABLE_ROWS), _ROW_PLACES * (SIZE + 1), np.int64)
-    table = np.zeros((_PLACES // _ROW_PLACES, _ROW_PLACES * (SIZE + 1)), np.int64)
-    for row, sums in rows.items():
-        table[row] = sums
-    table = table.reshape(_PLACES, SIZE + 1)
-    vectors = table[:, :SIZE] / np.maximum(table[:, SIZE:], 1)
-    # Its own index vector keeps apart words that share their company.
-    dimension, sign = index_marks()
-    np.add.at(vectors, (np.arange(_PLACES)[:, None], dimension), sign * (table[:, SIZE:] > 0))
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float16)
+    vectors, (dimension, sign) = np.zeros((_PLACES, SIZE), np.float16), index_marks()
+    filled = np.array(sorted(rows), np.int64)
+    for start in range(0, len(filled), 1024):  # the table is large, so it's worked out a part at a time
+        part = filled[start:start + 1024]
+        sums = np.stack([rows.pop(row) for row in part.tolist()]).reshape(-1, SIZE + 1)
+        place = (part[:, None] * _ROW_PLACES + np.arange(_ROW_PLACES)).ravel()
+        found = sums[:, :SIZE] / np.maximum(sums[:, SIZE:], 1)
+        # Its own index vector keeps apart words that share their company.
+        np.add.at(found, (np.arange(len(place))[:, None], dimension[place]), sign[place] * (sums[:, SIZE:] > 0))
+        vectors[place] = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+    return vectors
 
 
 @dataclass

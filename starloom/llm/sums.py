@@ -39,4 +39,4 @@ def add_tables(parts: DataFrame, width: int, kind: type = np.float64) -> dict[in
         yield table_rows(np.array(list(held), np.int64), list(held.values()))
 
     found = parts.repartition("row").mapInArrow(add, TABLE_ROWS).toArrow()
-    return {r: np.frombuffer(s, kind) for r, s in zip(found["row"].to_pylist(), found["sums"].to_pylist())}
+    return {r: np.frombuffer(s.as_buffer(), kind) for r, s in zip(found["row"].to_pylist(), found["sums"])}

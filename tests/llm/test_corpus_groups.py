@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from starloom.llm import embedding_dedup, jaccard_join, sharding
+from starloom.llm import embedding_dedup, jaccard_join, quality, sharding
 from starloom.operators.components import connected_components
 from starloom.session import ensure_checkpoint_dir
 
@@ -178,3 +180,31 @@ def test_pipeline_removes_what_is_planted(spark, sf001, tmp_path):
     benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()}
     assert not kept & set(planted) and -9 in kept
+
+
+def test_counting_shingles_takes_little_memory():
+    # Made up for the test: 60 texts of 50,000 random numbers.
+    draw = np.random.default_rng(1)
+    batches = [pa.record_batch({"doc": pa.array([i]), "body": [" ".join(map(str, draw.integers(0, 1 << 40, 50_000)))]}) for i in range(60)]
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in jaccard_join._summaries(5)(iter(batches)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 60
+    assert peak < 75e6
+
+
+def test_repeated_shingles_are_counted():
+    values, counts = jaccard_join._repeated(np.array([7, 3, 9, 3, 7, 7, 1], np.uint64))
+    assert values.tolist() == [3, 7] and counts.tolist() == [2, 3]
+    assert len(jaccard_join._repeated(np.zeros(0, np.uint64))[0]) == 0
+
+
+def test_learning_word_vectors_takes_little_memory(spark):
+    texts = spark.createDataFrame([("some words of a text",), ("other words",)], "text string")
+    tracemalloc.start()
+    vectors = quality.learn_vectors(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert vectors.any()
+    assert peak < 75e6
