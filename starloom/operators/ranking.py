@@ -91,4 +91,5 @@ def _running(df: DataFrame, order: list[Column], value: str, aggregate, combine,
     earlier = F.element_at(F.array(*[F.lit(v).cast(value_type) for v in carried]), F.col("__sl_part") + 1)
     within = aggregate(value).over(Window.partitionBy("__sl_part").orderBy(*order)
                                    .rowsBetween(Window.unboundedPreceding, -1))
-    return stored, earlier, within, running
+    # By ranges, each partition gets a task of its own; hashing its number could send several large ones to one task.
+    return stored.repartitionByRange("__sl_part"), earlier, within, running

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starloom.operators import (
-    count_strictly_before, latest_per_key, lookup_join, ordinal_positions, surrogate_keys,
+    count_strictly_before, latest_per_key, lookup_join, ordinal_positions, running_max_before, surrogate_keys,
     top_k_with_ties,
 )
 
@@ -160,3 +160,18 @@ def test_running_max_before_matches_a_plain_scan(spark):
         if v is not None:
             best = v if best is None else max(best, v)
     assert got == expected
+
+
+def test_running_maximum_gives_each_range_its_own_task(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        out = running_max_before(spark.range(8000), ["id"], "id", "before", num_partitions=24)
+        tasks = out.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.max("before")).collect()
+        assert len(tasks) == 24
+        assert out.where("before IS DISTINCT FROM nullif(id - 1, -1)").count() == 0
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
